@@ -26,6 +26,7 @@ def spark():
     session = build_session("local[4]", app_name="stockflow-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="stockflow-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     # A shared folder for checkpoints, set only when the environment names none.
