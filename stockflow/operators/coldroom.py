@@ -37,7 +37,7 @@ def hourly_stats(unique: DataFrame) -> DataFrame:
         F.count(t).alias("valid_readings"),
         F.min(t).alias("min_temperature"),
         F.max(t).alias("max_temperature"),
-        F.avg(t).cast("double").alias("avg_temperature"))
+        (F.sum(t).cast("double") / F.count(t)).alias("avg_temperature"))
 
 
 def excursions(unique: DataFrame, threshold: float = CHILLER_THRESHOLD) -> DataFrame:
