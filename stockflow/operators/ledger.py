@@ -88,19 +88,18 @@ def ledger_with_order_keys(holdings: DataFrame, items: DataFrame,
         raise ValueError(f"balance must be 'previous' or 'running', not {balance!r}")
     movements = ledger_movements(so_lines, so_headers, po_lines, po_headers,
                                  as_of, exclude_pos)
-    # Items with at least one movement; one row per item after a partial
-    # aggregate, so a busy item costs one row here.
-    moving = movements.groupBy("StockItemID").agg(F.lit(True).alias("_moving"))
-    on_hand = holdings.select("StockItemID", "QuantityOnHand") \
-        .join(moving, "StockItemID", "left") \
-        .filter((F.col("QuantityOnHand") < F.lit(low_stock)) | F.col("_moving").isNotNull()) \
-        .select(F.lit("ON-HAND").alias("OrderType"),
-                F.lit(None).cast("bigint").alias("OrderID"),
-                F.lit(None).cast("bigint").alias("OrderLineID"),
-                F.col("StockItemID").cast("bigint").alias("StockItemID"),
-                F.col("QuantityOnHand").cast("int").alias("Quantity"),
-                as_date(as_of).alias("InventoryImpactDate"),
-                F.lit(ORDER_TYPE_RANK["ON-HAND"]).alias("_type_rank"))
+    # Every holding enters as an ON-HAND row.  One whose item has no sales or
+    # purchase row is alone in its item, so it can be dropped after the
+    # balances (when it is not low) without changing any other balance; the
+    # per-item count of movements comes from the small carry table.
+    on_hand = holdings.select(
+        F.lit("ON-HAND").alias("OrderType"),
+        F.lit(None).cast("bigint").alias("OrderID"),
+        F.lit(None).cast("bigint").alias("OrderLineID"),
+        F.col("StockItemID").cast("bigint").alias("StockItemID"),
+        F.col("QuantityOnHand").cast("int").alias("Quantity"),
+        as_date(as_of).alias("InventoryImpactDate"),
+        F.lit(ORDER_TYPE_RANK["ON-HAND"]).alias("_type_rank"))
     rows = movements.unionByName(on_hand).withColumns({
         "_dated": F.col("InventoryImpactDate").isNotNull(),
         "_day": F.col("InventoryImpactDate"),
@@ -110,7 +109,10 @@ def ledger_with_order_keys(holdings: DataFrame, items: DataFrame,
         rows, entity="StockItemID", chunk=["_dated", "_day", "_type_rank"],
         order=LEDGER_ORDER, value="Quantity",
         previous_col=name if balance == "previous" else None,
-        running_col=name if balance == "running" else None)
+        running_col=name if balance == "running" else None,
+        entity_totals={"_moves": (F.col("_type_rank") != ORDER_TYPE_RANK["ON-HAND"]).cast("int")})
+    rows = rows.filter((F.col("_type_rank") != ORDER_TYPE_RANK["ON-HAND"])
+                       | (F.col("Quantity") < F.lit(low_stock)) | (F.col("_moves") > 0))
     master = items.select(
         F.col("StockItemID"), "StockItemName",
         F.col("SupplierID").alias("Stock_SupplierID"),

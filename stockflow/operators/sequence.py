@@ -4,16 +4,18 @@ A running total or a previous-row sum is naturally a window partitioned by
 the entity (an item, a sensor).  When one entity holds a large share of all
 rows, that window runs in a single task.  Here the rows are windowed by
 ``(entity, chunk)`` instead, where the chunk columns are a coarsening of the
-row order (for example the row's date).  A small per-chunk table carries
-each chunk's total and last value to the next chunk, and is joined back on
-the same ``(entity, chunk)`` key the rows are already partitioned by.
+row order (for example the row's date).  The same window pass also yields
+each chunk's total and last value; those few rows per entity form a small
+carry table, windowed per entity, and joined back on the ``(entity, chunk)``
+key the rows are already partitioned by.  The input is read and shuffled
+once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,7 +26,8 @@ def _ordered(cols: Sequence[str]):
 def sequence_balances(df: DataFrame, entity: str, chunk: Sequence[str],
                       order: Sequence[str], value: str,
                       previous_col: str | None = None,
-                      running_col: str | None = None) -> DataFrame:
+                      running_col: str | None = None,
+                      entity_totals: Mapping[str, Column] | None = None) -> DataFrame:
     """Add previous-row and running sums of ``value`` per ``entity``.
 
     ``order`` gives the total row order inside an entity (ascending, nulls
@@ -34,37 +37,42 @@ def sequence_balances(df: DataFrame, entity: str, chunk: Sequence[str],
 
     ``previous_col`` receives ``value`` plus the previous row's value (0 on
     an entity's first row); ``running_col`` receives the sum of ``value``
-    over the entity's rows up to and including this one.
+    over the entity's rows up to and including this one.  Each entry of
+    ``entity_totals`` names a numeric expression summed over all the
+    entity's rows and added as a column.
     """
     chunk = list(chunk)
+    totals = dict(entity_totals or {})
     w_in = Window.partitionBy(entity, *chunk).orderBy(*_ordered(order))
-    rows = df
-    if previous_col:
-        rows = rows.withColumn("_seq_has_prev", F.lag(F.lit(True)).over(w_in)) \
-                   .withColumn("_seq_lag", F.lag(value).over(w_in))
-    if running_col:
-        rows = rows.withColumn(
-            "_seq_run", F.sum(value).over(
-                w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    w_chunk = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = {
+        "_seq_lag": F.lag(value).over(w_in),
+        "_seq_first": F.lag(F.lit(1)).over(w_in).isNull(),
+        "_seq_last": F.lead(F.lit(1)).over(w_in).isNull(),
+        "_seq_run": F.sum(value).over(w_in.rowsBetween(Window.unboundedPreceding,
+                                                      Window.currentRow)),
+        "_seq_chunk_sum": F.sum(value).over(w_chunk),
+    }
+    for name, expr in totals.items():
+        cols[f"_seq_chunk_{name}"] = F.sum(expr).over(w_chunk)
+    rows = df.withColumns(cols)
 
-    order_key = F.struct(*[F.col(c) for c in order])
-    chunks = df.groupBy(entity, *chunk).agg(
-        F.sum(value).alias("_seq_chunk_sum"),
-        F.max_by(value, order_key).alias("_seq_chunk_last"))
+    # One row per chunk: the chunk's last row carries its total and value.
     w_chunks = Window.partitionBy(entity).orderBy(*_ordered(chunk))
-    chunks = chunks.select(
+    w_entity = w_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = rows.filter("_seq_last").select(
         entity, *chunk,
-        F.lag("_seq_chunk_last").over(w_chunks).alias("_seq_prev_chunk_last"),
+        F.lag(value).over(w_chunks).alias("_seq_prev_chunk_last"),
         F.coalesce(F.sum("_seq_chunk_sum").over(
             w_chunks.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_seq_offset"))
+            F.lit(0)).alias("_seq_offset"),
+        *[F.sum(f"_seq_chunk_{name}").over(w_entity).alias(name) for name in totals])
 
-    out = rows.join(chunks, on=[entity, *chunk], how="inner")
+    out = rows.join(carry, on=[entity, *chunk], how="inner")
     if previous_col:
-        prev = F.when(out["_seq_has_prev"], out["_seq_lag"]) \
-                .otherwise(out["_seq_prev_chunk_last"])
+        prev = F.when(F.col("_seq_first"), F.col("_seq_prev_chunk_last")) \
+                .otherwise(F.col("_seq_lag"))
         out = out.withColumn(previous_col, F.coalesce(prev, F.lit(0)) + F.col(value))
     if running_col:
         out = out.withColumn(running_col, F.col("_seq_offset") + F.col("_seq_run"))
-    return out.drop("_seq_has_prev", "_seq_lag", "_seq_run",
-                    "_seq_prev_chunk_last", "_seq_offset")
+    return out.drop(*cols, "_seq_prev_chunk_last", "_seq_offset")
