@@ -5,8 +5,11 @@ Chains are resolved by pointer doubling: every node keeps a jump
 round ``r`` sees ``2**r`` pointers ahead and a chain of length ``L`` needs
 about ``log2(L)`` rounds, each one join.  A node whose target is terminal
 (no further pointer, or missing from the table) is finished.  Nodes still
-unfinished once the reach exceeds the number of nodes are on, or lead into,
-a cycle.  Every round is checkpointed so the plan does not grow with the
+unfinished are on, or lead into, a cycle once a round finishes no new node:
+an unresolved chain that ends at a root always finishes at least one more
+node per round (the one just beyond the current reach from its root).  So
+the number of rounds is about ``log2`` of the longest chain, even with
+cycles.  Every round is checkpointed so the plan does not grow with the
 number of rounds.
 """
 
@@ -39,10 +42,12 @@ def resolve_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     jumps = cut_lineage(jumps)
     reach, rounds = 1, 0
     limit = max_rounds if max_rounds is not None else 64
+    pending_before = None
     while reach <= n and rounds < limit:
         pending = jumps.filter(~F.col("done")).count()
-        if pending == 0:
+        if pending == 0 or pending == pending_before:
             break
+        pending_before = pending
         ahead = jumps.select(F.col("node").alias("target"), F.col("target").alias("_t2"),
                              F.col("steps").alias("_s2"), F.col("done").alias("_d2"))
         stepped = jumps.join(ahead, "target", "left").select(

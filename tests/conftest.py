@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from stockflow.session import build_session
+from stockflow.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -30,8 +30,8 @@ def spark():
     })
     session.sparkContext.setLogLevel("ERROR")
     # A shared folder for checkpoints, set only when the environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockflow-ckpt-"))
+    if not shared_dir(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-ckpt-"))
     yield session
 
 
