@@ -105,9 +105,13 @@ def stock_history_by_day(current: DataFrame, holdings: DataFrame,
         .filter(F.col("day") <= as_date(as_of)) \
         .join(held.select("StockItemID"), "StockItemID", "left_semi") \
         .groupBy("StockItemID", "day").agg(F.sum("Quantity").cast("bigint").alias("day_net"))
-    later = Window.partitionBy("StockItemID").orderBy("day") \
-        .rowsBetween(1, Window.unboundedFollowing)
-    return daily.withColumn("_after", F.coalesce(F.sum("day_net").over(later), F.lit(0))) \
+    # Quantities dated after a day = the item's total minus the running sum
+    # up to that day; both frames are evaluated in one linear pass, unlike a
+    # "following" frame, which re-aggregates the rest of the partition per row.
+    by_item = Window.partitionBy("StockItemID")
+    upto = by_item.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.sum("day_net").over(by_item) - F.sum("day_net").over(upto)
+    return daily.withColumn("_after", after) \
         .join(held, "StockItemID", "inner").select(
             "StockItemID", "day", "day_net",
             (F.col("QuantityOnHand").cast("bigint") - F.col("_after")).alias("closing_quantity"))

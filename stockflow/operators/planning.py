@@ -201,25 +201,51 @@ PLAN_SCHEMA = ("StockItemID long, order_date date, arrival_date date, order_oute
                "order_units long, position_before long, ReorderLevel int, TargetStockLevel int")
 
 
-def _plan_item(key, pdf):
-    """Simulate one item's days; place orders when the position drops too low."""
-    pdf = pdf.sort_values("day")
-    item = int(key[0])
-    first = pdf.iloc[0]
-    reorder, target = int(first.ReorderLevel), int(first.TargetStockLevel)
-    per, lead = max(int(first.QuantityPerOuter), 1), int(first.LeadTimeDays)
-    position = int(first.on_hand)
-    rows = []
-    for r in pdf.itertuples(index=False):
-        position += int(r.net)
-        if position < reorder:
-            outers = max(math.ceil((target - position) / per), 1)
-            rows.append((item, r.day, r.day + dt.timedelta(days=lead), outers, outers * per,
-                         position, reorder, target))
-            position += outers * per
-    return pd.DataFrame(rows, columns=["StockItemID", "order_date", "arrival_date",
-                                       "order_outers", "order_units", "position_before",
-                                       "ReorderLevel", "TargetStockLevel"])
+PLAN_COLUMNS = ["StockItemID", "order_date", "arrival_date", "order_outers", "order_units",
+                "position_before", "ReorderLevel", "TargetStockLevel"]
+
+
+def _plan_bucket(pdf):
+    """Simulate every item of one bucket, all items in step, one day at a time.
+
+    Each item has exactly one row per horizon day, so the rows reshape into
+    an items-by-days matrix and each simulated day is a few vector
+    operations over all the bucket's items.
+    """
+    import numpy as np
+
+    if pdf.empty:
+        return pd.DataFrame(columns=PLAN_COLUMNS)
+    pdf = pdf.sort_values(["StockItemID", "day"], kind="mergesort")
+    days = np.sort(pdf["day"].unique())
+    n_days = len(days)
+    firsts = pdf.iloc[::n_days]
+    items = firsts["StockItemID"].to_numpy()
+    net = pdf["net"].to_numpy(dtype="int64").reshape(len(items), n_days)
+    reorder = firsts["ReorderLevel"].to_numpy(dtype="int64")
+    target = firsts["TargetStockLevel"].to_numpy(dtype="int64")
+    per = np.maximum(firsts["QuantityPerOuter"].to_numpy(dtype="int64"), 1)
+    lead = firsts["LeadTimeDays"].to_numpy(dtype="int64")
+    position = firsts["on_hand"].to_numpy(dtype="int64").copy()
+    out = []
+    for d in range(n_days):
+        position += net[:, d]
+        low = position < reorder
+        if low.any():
+            outers = np.maximum(-((position[low] - target[low]) // per[low]), 1)
+            day = pd.Timestamp(days[d]).date()
+            out.append(pd.DataFrame({
+                "StockItemID": items[low],
+                "order_date": day,
+                "arrival_date": [day + dt.timedelta(days=int(x)) for x in lead[low]],
+                "order_outers": outers,
+                "order_units": outers * per[low],
+                "position_before": position[low],
+                "ReorderLevel": reorder[low],
+                "TargetStockLevel": target[low],
+            }))
+            position[low] += outers * per[low]
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=PLAN_COLUMNS)
 
 
 def replenishment_plan(holdings: DataFrame, items: DataFrame, so_lines: DataFrame,
@@ -236,7 +262,8 @@ def replenishment_plan(holdings: DataFrame, items: DataFrame, so_lines: DataFram
 
     Open lines are first summed per item and day, so each item's simulation
     reads at most ``horizon_days`` rows whatever its order volume; the
-    simulation is a grouped pandas function over those rows.
+    simulation runs as a grouped pandas function over hash buckets of items,
+    stepping all items of a bucket through the days together.
     """
     first_day = F.date_add(as_date(as_of), 1)
     last_day = F.date_add(as_date(as_of), horizon_days)
@@ -258,4 +285,14 @@ def replenishment_plan(holdings: DataFrame, items: DataFrame, so_lines: DataFram
             "StockItemID", "day", F.coalesce("net", F.lit(0)).cast("long").alias("net"),
             F.col("QuantityOnHand").cast("long").alias("on_hand"), "ReorderLevel",
             "TargetStockLevel", "QuantityPerOuter", "LeadTimeDays")
-    return daily.groupBy("StockItemID").applyInPandas(_plan_item, PLAN_SCHEMA)
+    # Items are grouped into hash buckets; a bucket holds many items but each
+    # item only ``horizon_days`` rows, so no bucket grows with order volume.
+    buckets = max(spark_parallelism(daily), 1)
+    return daily.withColumn("_bucket", F.pmod(F.xxhash64("StockItemID"), F.lit(buckets))) \
+        .groupBy("_bucket").applyInPandas(lambda pdf: _plan_bucket(pdf.drop(columns="_bucket")),
+                                          PLAN_SCHEMA)
+
+
+def spark_parallelism(df: DataFrame) -> int:
+    """Shuffle partition count of the session, used to size bucketed groups."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

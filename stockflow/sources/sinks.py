@@ -24,12 +24,18 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, fmt: str = "par
     """Replace ``name`` with ``df`` even when ``df`` reads from ``name``.
 
     Spark cannot overwrite a table it is reading, so the new rows go to a
-    staging table first; the old table is then dropped and the staging table
-    renamed.  The swap itself is not atomic: readers between the drop and the
-    rename see no table.
+    staging table first.  The old table is then renamed aside, the staging
+    table renamed into place, and only then is the old copy dropped.  The
+    swap is not atomic, but a failure at any step leaves a complete copy of
+    the old or the new rows under a known name.
     """
-    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+    tag = uuid.uuid4().hex[:8]
+    staging, previous = f"{name}__staging_{tag}", f"{name}__previous_{tag}"
     df.write.mode("overwrite").format(fmt).saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    existed = spark.catalog.tableExists(name)
+    if existed:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    if existed:
+        spark.sql(f"DROP TABLE {previous}")
     return spark.table(name)
