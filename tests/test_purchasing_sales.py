@@ -61,3 +61,29 @@ def test_lead_quantiles_within_rank_error(spark, sf001):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("max_basket", [2, 3, 500])
+def test_basket_pairs_with_large_orders_match_brute_force(spark, max_basket):
+    # Made-up orders: one very large order, three medium ones that share
+    # items with it, small ones, repeated lines and a null item.
+    import itertools
+    import random
+    rng = random.Random(5)
+    rows = [(1, i) for i in range(1, 30)]
+    for o in (2, 3, 4):
+        rows += [(o, i) for i in (1, 2, 3, 4, 5 + o)]
+    for o in range(5, 60):
+        rows += [(o, rng.randint(1, 12)) for _ in range(rng.randint(1, 4))]
+    rows += [(5, 1), (5, 1), (6, None)]
+    df = spark.createDataFrame(rows, "OrderID long, StockItemID long")
+    got = {tuple(r) for r in S.basket_item_pairs(df, 3, max_basket=max_basket).collect()}
+    baskets = {}
+    for o, i in rows:
+        if i is not None:
+            baskets.setdefault(o, set()).add(i)
+    counts = {}
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    assert got == {(a, b, n) for (a, b), n in counts.items() if n >= 3}
