@@ -26,17 +26,21 @@ MOVEMENT_COLUMNS = [
 
 
 def current_versions(movements: DataFrame, key: str = "StockItemTransactionID",
-                     version: str = "LastEditedWhen") -> DataFrame:
+                     version: str = "LastEditedWhen",
+                     columns: list[str] | None = None) -> DataFrame:
     """The latest edit of each movement; exact repeats collapse to one row.
 
     A grouped ``max_by`` rather than a window: the aggregate is partial, so
-    repeats are dropped on the map side before the shuffle.
+    repeats are dropped on the map side before the shuffle.  ``columns``
+    limits the output (and so the scan) to the columns a report needs;
+    Spark cannot prune fields packed into the aggregate's struct itself.
     """
-    cols = [c for c in movements.columns if c != key]
+    keep = columns or [c for c in movements.columns if c not in (key, version)]
+    cols = [c for c in keep if c not in (key, version)] + [version]
     latest = movements.groupBy(key).agg(
         F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]) \
-        .select(*movements.columns)
+    out = latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    return out.select(*[c for c in movements.columns if c in out.columns])
 
 
 def enriched_movements(movements: DataFrame, items: DataFrame, types: DataFrame,

@@ -10,12 +10,16 @@ from stockflow.operators import movements as M
 from stockflow.operators import sketches as K
 from stockflow.sources.tables import Warehouse
 
+# Columns the per-item, per-day reports need from the current movements.
+_ITEM_DAY = ("StockItemID", "TransactionOccurredWhen", "Quantity")
+
 # Name under which the labelled movements are published.
 MOVEMENTS_VIEW = "vw_warehouse_stockitemtransaction"
 
 
-def _current(w: Warehouse) -> DataFrame:
-    return M.current_versions(w.warehouse_stockitemtransactions)
+def _current(w: Warehouse, *columns: str) -> DataFrame:
+    return M.current_versions(w.warehouse_stockitemtransactions,
+                              columns=list(columns) or None)
 
 
 def movement_current_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -33,16 +37,18 @@ def enriched_movements(spark: SparkSession, base: str) -> DataFrame:
 
 def movement_type_summary(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return M.movement_type_summary(_current(w), w.application_transactiontypes)
+    return M.movement_type_summary(
+        _current(w, "TransactionTypeID", "TransactionOccurredWhen", "Quantity"),
+        w.application_transactiontypes)
 
 
 def daily_item_movements(spark: SparkSession, base: str) -> DataFrame:
-    return M.daily_item_movements(_current(Warehouse(spark, base)))
+    return M.daily_item_movements(_current(Warehouse(spark, base), *_ITEM_DAY))
 
 
 def stock_history_by_day(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return M.stock_history_by_day(_current(w), w.warehouse_stockitemholdings)
+    return M.stock_history_by_day(_current(w, *_ITEM_DAY), w.warehouse_stockitemholdings)
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
@@ -55,17 +61,19 @@ def duplicate_movement_report(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_movement_mismatch(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return M.invoice_movement_mismatch(_current(w), w.sales_invoices)
+    return M.invoice_movement_mismatch(_current(w, "InvoiceID", "CustomerID"), w.sales_invoices)
 
 
 def days_of_cover(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return M.days_of_cover(_current(w), w.warehouse_stockitemholdings)
+    return M.days_of_cover(_current(w, "TransactionTypeID", *_ITEM_DAY),
+                           w.warehouse_stockitemholdings)
 
 
 def slow_moving_items(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return M.slow_moving_items(_current(w), w.warehouse_stockitemholdings)
+    return M.slow_moving_items(_current(w, "TransactionTypeID", *_ITEM_DAY),
+                               w.warehouse_stockitemholdings)
 
 
 def approx_distinct_customers_per_item(spark: SparkSession, base: str) -> DataFrame:
