@@ -185,8 +185,12 @@ def days_of_cover(current: DataFrame, holdings: DataFrame, as_of=SNAPSHOT_DAY,
 
 def slow_moving_items(current: DataFrame, holdings: DataFrame, as_of=SNAPSHOT_DAY,
                       idle_days: int = 180) -> DataFrame:
-    """Stocked items with no issue in the last ``idle_days`` days, and their value."""
-    start = F.date_sub(as_date(as_of), idle_days - 1)
+    """Stocked items not issued for ``idle_days`` days, and their value.
+
+    An issue dated from ``as_of - idle_days`` through ``as_of`` (both
+    included) counts as recent.
+    """
+    start = F.date_sub(as_date(as_of), idle_days)
     day = F.to_date("TransactionOccurredWhen")
     issues = current.filter(F.col("TransactionTypeID") == ISSUE_TYPE).groupBy("StockItemID").agg(
         F.max(day).alias("last_issue_date"),

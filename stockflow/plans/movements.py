@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import coldroom as C
 from stockflow.operators import holdings as H
 from stockflow.operators import movements as M
 from stockflow.operators import sketches as K
+from stockflow.session import shared_dir
 from stockflow.sources.tables import Warehouse
+from stockflow.streaming.store import KeyedStore
 
 # Columns the per-item, per-day reports need from the current movements.
 _ITEM_DAY = ("StockItemID", "TransactionOccurredWhen", "Quantity")
@@ -22,8 +27,25 @@ def _current(w: Warehouse, *columns: str) -> DataFrame:
                               columns=list(columns) or None)
 
 
-def movement_current_versions(spark: SparkSession, base: str) -> DataFrame:
-    return _current(Warehouse(spark, base))
+def movement_current_versions(spark: SparkSession, base: str,
+                              store: str | None = None) -> DataFrame:
+    """Merge the movements into the stored current-movements table; return it.
+
+    The table is kept by :class:`~stockflow.streaming.store.KeyedStore` at
+    ``store``, by default a folder under the shared checkpoint folder named
+    after the source, so merging the same rows again leaves it unchanged.
+    Without a shared folder the current versions are returned unstored.
+    """
+    movements = Warehouse(spark, base).warehouse_stockitemtransactions
+    if store is None:
+        root = shared_dir(spark)
+        if not root:
+            return M.current_versions(movements)
+        tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+        store = f"{root.rstrip('/')}/stockflow/current_movements-{tag}"
+    table = KeyedStore(spark, store, "StockItemTransactionID", "LastEditedWhen")
+    table.merge(movements)
+    return table.read()
 
 
 def enriched_movements(spark: SparkSession, base: str) -> DataFrame:

@@ -76,3 +76,13 @@ def test_frequent_items_with_small_summaries(spark):
     total = len(rows)
     assert 7 in got and 9 in got
     assert abs(got[7] - 3040) <= total / 21 and abs(got[9] - 1540) <= total / 21
+
+
+def test_current_versions_store_is_idempotent(spark, sf001, scratch):
+    import os
+    store = os.path.join(scratch, "current")
+    first = MP.movement_current_versions(spark, sf001, store=store)
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    again = MP.movement_current_versions(spark, sf001, store=store)
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
+    assert len(rows) == first.select("StockItemTransactionID").distinct().count()
