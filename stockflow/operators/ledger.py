@@ -110,7 +110,7 @@ def ledger_with_order_keys(holdings: DataFrame, items: DataFrame,
         order=LEDGER_ORDER, value="Quantity",
         previous_col=name if balance == "previous" else None,
         running_col=name if balance == "running" else None,
-        entity_totals={"_moves": (F.col("_type_rank") != ORDER_TYPE_RANK["ON-HAND"]).cast("int")})
+        entity_totals={"_moves": (F.col("OrderType") != F.lit("ON-HAND")).cast("int")})
     rows = rows.filter((F.col("_type_rank") != ORDER_TYPE_RANK["ON-HAND"])
                        | (F.col("Quantity") < F.lit(low_stock)) | (F.col("_moves") > 0))
     master = items.select(

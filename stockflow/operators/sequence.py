@@ -4,11 +4,11 @@ A running total or a previous-row sum is naturally a window partitioned by
 the entity (an item, a sensor).  When one entity holds a large share of all
 rows, that window runs in a single task.  Here the rows are windowed by
 ``(entity, chunk)`` instead, where the chunk columns are a coarsening of the
-row order (for example the row's date).  The same window pass also yields
-each chunk's total and last value; those few rows per entity form a small
-carry table, windowed per entity, and joined back on the ``(entity, chunk)``
-key the rows are already partitioned by.  The input is read and shuffled
-once.
+row order (for example the row's date).  A partial (map-side) aggregate
+gives each chunk's total and last value; those few rows per entity form a
+small carry table, windowed per entity, and joined back on the
+``(entity, chunk)`` key the rows are already partitioned by.  The rows
+themselves are shuffled once; only per-chunk aggregates are shuffled again.
 """
 
 from __future__ import annotations
@@ -44,25 +44,26 @@ def sequence_balances(df: DataFrame, entity: str, chunk: Sequence[str],
     chunk = list(chunk)
     totals = dict(entity_totals or {})
     w_in = Window.partitionBy(entity, *chunk).orderBy(*_ordered(order))
-    w_chunk = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {
         "_seq_lag": F.lag(value).over(w_in),
         "_seq_first": F.lag(F.lit(1)).over(w_in).isNull(),
-        "_seq_last": F.lead(F.lit(1)).over(w_in).isNull(),
         "_seq_run": F.sum(value).over(w_in.rowsBetween(Window.unboundedPreceding,
                                                       Window.currentRow)),
-        "_seq_chunk_sum": F.sum(value).over(w_chunk),
     }
-    for name, expr in totals.items():
-        cols[f"_seq_chunk_{name}"] = F.sum(expr).over(w_chunk)
     rows = df.withColumns(cols)
 
-    # One row per chunk: the chunk's last row carries its total and value.
+    # One row per chunk: its total, its last value and the entity totals'
+    # parts, aggregated map-side before the shuffle.
+    order_key = F.struct(*[F.col(c) for c in order])
+    chunks = df.groupBy(entity, *chunk).agg(
+        F.sum(value).alias("_seq_chunk_sum"),
+        F.max_by(value, order_key).alias("_seq_chunk_last"),
+        *[F.sum(expr).alias(f"_seq_chunk_{name}") for name, expr in totals.items()])
     w_chunks = Window.partitionBy(entity).orderBy(*_ordered(chunk))
     w_entity = w_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry = rows.filter("_seq_last").select(
+    carry = chunks.select(
         entity, *chunk,
-        F.lag(value).over(w_chunks).alias("_seq_prev_chunk_last"),
+        F.lag("_seq_chunk_last").over(w_chunks).alias("_seq_prev_chunk_last"),
         F.coalesce(F.sum("_seq_chunk_sum").over(
             w_chunks.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_seq_offset"),
