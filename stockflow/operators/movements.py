@@ -310,3 +310,36 @@ SELECT h.StockItemID, h.QuantityOnHand, iss.last_issue_date,
        CAST(h.QuantityOnHand * h.LastCostPrice AS DECIMAL(38,2)) AS stock_value
 FROM warehouse_stockitemholdings h LEFT JOIN iss ON h.StockItemID = iss.StockItemID
 WHERE h.QuantityOnHand > 0 AND coalesce(iss.recent, 0) = 0"""
+
+
+def cover_below_lead_time(cover: DataFrame, items: DataFrame) -> DataFrame:
+    """Items whose stock runs out, at the recent issue rate, within the lead time.
+
+    Takes :func:`days_of_cover` output; items with no recent issues have no
+    cover figure and are not listed.  ``gap_days`` is the lead time minus the
+    days of cover: how long the item would be out of stock if ordered today.
+    """
+    return cover.filter(F.col("days_of_cover").isNotNull()) \
+        .join(items.select("StockItemID", "SupplierID", "LeadTimeDays"), "StockItemID", "inner") \
+        .filter(F.col("days_of_cover") < F.col("LeadTimeDays")).select(
+            "StockItemID", "SupplierID", "QuantityOnHand", "avg_daily_issue", "days_of_cover",
+            "LeadTimeDays",
+            (F.col("LeadTimeDays") - F.col("days_of_cover")).alias("gap_days"))
+
+
+COVER_BELOW_LEAD_TIME_SQL = _CURRENT_SQL + """
+, iss AS (
+  SELECT StockItemID, -sum(Quantity) AS issued FROM cur
+  WHERE TransactionTypeID = 10
+    AND CAST(TransactionOccurredWhen AS DATE) BETWEEN DATE '2016-03-03' AND DATE '2016-05-31'
+  GROUP BY 1
+), c AS (
+  SELECT h.StockItemID, h.QuantityOnHand, iss.issued / 90.0 AS avg_daily_issue,
+         h.QuantityOnHand / (iss.issued / 90.0) AS days_of_cover
+  FROM warehouse_stockitemholdings h JOIN iss ON h.StockItemID = iss.StockItemID
+  WHERE iss.issued <> 0
+)
+SELECT c.StockItemID, s.SupplierID, c.QuantityOnHand, c.avg_daily_issue, c.days_of_cover,
+       s.LeadTimeDays, s.LeadTimeDays - c.days_of_cover AS gap_days
+FROM c JOIN warehouse_stockitems s ON c.StockItemID = s.StockItemID
+WHERE c.days_of_cover < s.LeadTimeDays"""

@@ -244,3 +244,29 @@ SELECT h.SupplierID, CAST(date_trunc('month', h.OrderDate) AS DATE) AS month,
 FROM purchasing_purchaseorderlines l
 JOIN purchasing_purchaseorders h ON l.PurchaseOrderID = h.PurchaseOrderID
 GROUP BY 1, 2"""
+
+
+def supplier_slip_trend(po_lines: DataFrame, po_headers: DataFrame) -> DataFrame:
+    """Per supplier and receipt month: how late received lines came.
+
+    Only received lines whose order has a promised date count.  ``slip`` is
+    receipt date minus promised date in days (negative when early).
+    """
+    rec = received_lines(po_lines, po_headers) \
+        .filter(F.col("ExpectedDeliveryDate").isNotNull()) \
+        .withColumn("_slip", days_between("ReceiptDate", "ExpectedDeliveryDate"))
+    return rec.groupBy("SupplierID", month_start("ReceiptDate").alias("month")).agg(
+        F.count(F.lit(1)).alias("received_lines"),
+        F.count(F.when(F.col("_slip") > 0, 1)).alias("late_lines"),
+        F.avg("_slip").cast("double").alias("avg_slip_days"),
+        F.max("_slip").cast("int").alias("max_slip_days"),
+    ).withColumn("late_share", (F.col("late_lines") / F.col("received_lines")).cast("double"))
+
+
+SUPPLIER_SLIP_TREND_SQL = _RECEIVED_SQL + """
+SELECT SupplierID, CAST(date_trunc('month', ReceiptDate) AS DATE) AS month, count(*) AS received_lines,
+       count(*) FILTER (WHERE ReceiptDate > ExpectedDeliveryDate) AS late_lines,
+       CAST(avg(ReceiptDate - ExpectedDeliveryDate) AS DOUBLE) AS avg_slip_days,
+       CAST(max(ReceiptDate - ExpectedDeliveryDate) AS INTEGER) AS max_slip_days,
+       CAST(count(*) FILTER (WHERE ReceiptDate > ExpectedDeliveryDate) AS DOUBLE) / count(*) AS late_share
+FROM rec WHERE ExpectedDeliveryDate IS NOT NULL GROUP BY 1, 2"""

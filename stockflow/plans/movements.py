@@ -92,6 +92,11 @@ def days_of_cover(spark: SparkSession, base: str) -> DataFrame:
                            w.warehouse_stockitemholdings)
 
 
+def cover_below_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return M.cover_below_lead_time(days_of_cover(spark, base), w.warehouse_stockitems)
+
+
 def slow_moving_items(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return M.slow_moving_items(_current(w, "TransactionTypeID", *_ITEM_DAY),

@@ -64,3 +64,8 @@ def approx_supplier_lead_quantiles(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return P.approx_supplier_lead_quantiles(w.purchasing_purchaseorderlines,
                                             w.purchasing_purchaseorders)
+
+
+def supplier_slip_trend(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return P.supplier_slip_trend(w.purchasing_purchaseorderlines, w.purchasing_purchaseorders)

@@ -21,6 +21,7 @@ CASES = [
     ("invoice_movement_mismatch", MP.invoice_movement_mismatch, M.INVOICE_MOVEMENT_MISMATCH_SQL),
     ("days_of_cover", MP.days_of_cover, M.DAYS_OF_COVER_SQL),
     ("slow_moving_items", MP.slow_moving_items, M.SLOW_MOVING_ITEMS_SQL),
+    ("cover_below_lead_time", MP.cover_below_lead_time, M.COVER_BELOW_LEAD_TIME_SQL),
     ("stocktake_variance", MP.stocktake_variance, H.STOCKTAKE_VARIANCE_SQL),
     ("stock_valuation", MP.stock_valuation, H.STOCK_VALUATION_SQL),
     ("cold_room_hourly_stats", MP.cold_room_hourly_stats_batch, C.COLD_ROOM_HOURLY_STATS_SQL),

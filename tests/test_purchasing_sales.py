@@ -20,6 +20,7 @@ CASES = [
     ("supplier_on_time_rate", PP.supplier_on_time_rate, P.SUPPLIER_ON_TIME_RATE_SQL, None),
     ("supplier_scorecard", PP.supplier_scorecard, P.SUPPLIER_SCORECARD_SQL, None),
     ("supplier_monthly_spend", PP.supplier_monthly_spend, P.SUPPLIER_MONTHLY_SPEND_SQL, None),
+    ("supplier_slip_trend", PP.supplier_slip_trend, P.SUPPLIER_SLIP_TREND_SQL, None),
     ("monthly_item_sales", SP.monthly_item_sales, S.MONTHLY_ITEM_SALES_SQL, None),
     ("weekly_item_demand", SP.weekly_item_demand, S.WEEKLY_ITEM_DEMAND_SQL, None),
     ("customer_sales_summary", SP.customer_sales_summary, S.CUSTOMER_SALES_SUMMARY_SQL, None),
