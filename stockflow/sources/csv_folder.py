@@ -73,19 +73,22 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     is an empty string, never null.
     """
     df = spark.read.options(**CSV_OPTIONS).csv(path)
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c.replace("﻿", "").strip("\r"))
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c.replace("\ufeff", "").strip("\r"))
                        for c in df.columns])
 
 
 def csv_folder_load(spark: SparkSession, root: str, database: str | None = None,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", parallel_loads: int = 4) -> DataFrame:
     """Load every CSV file under ``root`` into its own table, replacing old loads.
 
     Fails before writing anything when two files map to one table name.
     Each table is overwritten, never appended, so a rerun after a stop
-    leaves every table loaded exactly once.  Returns ``(table_name, rows,
-    columns)`` per file.
+    leaves every table loaded exactly once.  Up to ``parallel_loads`` files
+    are loaded at the same time (each load is its own distributed read and
+    write).  Returns ``(table_name, rows, columns)`` per file.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     manifest = file_manifest(spark, root)
     # One row per file: a listing, bounded by the number of files.
     entries = manifest.collect()
@@ -95,9 +98,13 @@ def csv_folder_load(spark: SparkSession, root: str, database: str | None = None,
     prefix = _root_uri(root)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    results = []
-    for e in sorted(entries, key=lambda e: e.table_name):
+
+    def load(e):
         name = f"`{database}`.`{e.table_name}`" if database else f"`{e.table_name}`"
         loaded = write_table(read_export_csv(spark, f"{prefix}/{e.relative_path}"), name, fmt)
-        results.append((e.table_name, loaded.count(), len(loaded.columns)))
+        return e.table_name, loaded.count(), len(loaded.columns)
+
+    ordered = sorted(entries, key=lambda e: e.table_name)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        results = list(pool.map(load, ordered))
     return spark.createDataFrame(results, "table_name string, rows bigint, columns int")
