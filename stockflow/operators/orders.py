@@ -54,6 +54,23 @@ def open_sales_lines(so_lines: DataFrame, so_headers: DataFrame,
         "InventoryImpactDate")
 
 
+def unpicked_sales_lines(so_lines: DataFrame, so_headers: DataFrame) -> DataFrame:
+    """Every unpicked sales line with a header, whatever its due date.
+
+    Same columns as :func:`open_sales_lines` (quantity negated); the date is
+    null when the header's due date is missing or unreadable.
+    """
+    lines = so_lines.filter(is_missing_text("PickingCompletedWhen")).select(
+        "OrderID", "OrderLineID", "StockItemID", "Quantity")
+    headers = so_headers.select(
+        "OrderID",
+        parse_day_first_date("ExpectedDeliveryDate").alias("InventoryImpactDate"))
+    return lines.join(headers, "OrderID", "inner").select(
+        "OrderID", "OrderLineID", "StockItemID",
+        (-F.col("Quantity")).cast("int").alias("Quantity"),
+        "InventoryImpactDate")
+
+
 def overdue_purchase_lines(po_lines: DataFrame, po_headers: DataFrame,
                            as_of=SNAPSHOT_DAY) -> DataFrame:
     """Open purchase lines whose expected delivery is on or before ``as_of``."""

@@ -80,17 +80,22 @@ def expedite_candidates(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY,
                                  as_of)
 
 
-def open_order_book(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY) -> DataFrame:
+def open_order_book(spark: SparkSession, base: str) -> DataFrame:
+    """Stock on hand against all open sales demand and open purchase supply.
+
+    Demand counts every unpicked sales line with a header, whatever its due
+    date; supply every open purchase line, no order excluded.
+    """
     w = Warehouse(spark, base)
     return L.open_order_book(
         w.warehouse_stockitemholdings, w.warehouse_stockitems,
-        O.open_sales_lines(w.sales_orderlines, w.sales_orders, as_of),
+        O.unpicked_sales_lines(w.sales_orderlines, w.sales_orders),
         O.open_purchase_lines(w.purchasing_purchaseorderlines, w.purchasing_purchaseorders))
 
 
-def reorder_suggestions(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY) -> DataFrame:
+def reorder_suggestions(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
-    return L.reorder_suggestions(open_order_book(spark, base, as_of),
+    return L.reorder_suggestions(open_order_book(spark, base),
                                  w.warehouse_stockitemholdings, w.warehouse_stockitems)
 
 
