@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import chains as CH
 from stockflow.operators import conform as CF
 from stockflow.operators import items as IT
-from stockflow.sources.sinks import replace_table, write_table
+from stockflow.sources.sinks import qualified_name, replace_table, write_table
 from stockflow.sources.tables import Warehouse
 
 
@@ -65,6 +65,6 @@ def update_stock_items(spark: SparkSession, table: str, patch: DataFrame,
     A patch that repeats a ``StockItemID`` is rejected before anything is
     written.  The stored table is replaced through a staging table.
     """
-    current = spark.table(table)
+    current = spark.table(qualified_name(spark, table))
     updated = IT.apply_patch(current, patch, "StockItemID", list(columns))
     return replace_table(spark, table, updated)

@@ -17,7 +17,17 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.table(qualified_name(df.sparkSession, name))
+
+
+def qualified_name(spark: SparkSession, name: str) -> str:
+    """``name`` with catalog and database, so a temporary view cannot shadow it."""
+    parts = [p.strip("`") for p in name.split(".")]
+    if len(parts) == 1:
+        parts = [spark.catalog.currentDatabase()] + parts
+    if len(parts) == 2:
+        parts = [spark.catalog.currentCatalog()] + parts
+    return ".".join(f"`{p}`" for p in parts)
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
@@ -32,10 +42,10 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, fmt: str = "par
     tag = uuid.uuid4().hex[:8]
     staging, previous = f"{name}__staging_{tag}", f"{name}__previous_{tag}"
     df.write.mode("overwrite").format(fmt).saveAsTable(staging)
-    existed = spark.catalog.tableExists(name)
+    existed = spark.catalog.tableExists(qualified_name(spark, name))
     if existed:
         spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     if existed:
         spark.sql(f"DROP TABLE {previous}")
-    return spark.table(name)
+    return spark.table(qualified_name(spark, name))
