@@ -23,13 +23,76 @@ WAREHOUSE_TABLES = (
 )
 
 
+# Column types of the export's tables, in column order.  Reading with a
+# declared schema skips Spark's schema inference (one small job per read)
+# and fails loudly on a file of the wrong shape.
+WAREHOUSE_SCHEMAS = {
+    "application_transactiontypes": (
+        "TransactionTypeID BIGINT, TransactionTypeName STRING"),
+    "purchasing_suppliers": (
+        "SupplierID BIGINT, SupplierName STRING, SupplierCategoryID BIGINT, "
+        "PrimaryContactPersonID BIGINT, AlternateContactPersonID BIGINT, DeliveryMethodID BIGINT, "
+        "DeliveryCityID BIGINT, PostalCityID BIGINT, SupplierReference STRING, PaymentDays INT, "
+        "PhoneNumber STRING, WebsiteURL STRING, DeliveryAddressLine STRING, "
+        "DeliveryLocationLat STRING, DeliveryLocationLong STRING"),
+    "warehouse_stockitems": (
+        "StockItemID BIGINT, StockItemName STRING, SupplierID BIGINT, ColorID BIGINT, "
+        "UnitPackageID BIGINT, OuterPackageID BIGINT, Brand STRING, Size STRING, LeadTimeDays INT, "
+        "QuantityPerOuter INT, IsChillerStock BOOLEAN, Barcode STRING, TaxRate DECIMAL(18,3), "
+        "UnitPrice DECIMAL(18,2), RecommendedRetailPrice DECIMAL(18,2), "
+        "TypicalWeightPerUnit DECIMAL(18,3), MarketingComments STRING"),
+    "warehouse_stockitemholdings": (
+        "StockItemID BIGINT, QuantityOnHand INT, BinLocation STRING, LastStocktakeQuantity INT, "
+        "LastCostPrice DECIMAL(18,2), ReorderLevel INT, TargetStockLevel INT"),
+    "sales_customers": (
+        "CustomerID BIGINT, CustomerName STRING, BillToCustomerID BIGINT, CustomerCategoryID BIGINT, "
+        "BuyingGroupID BIGINT, DeliveryCityID BIGINT, CreditLimit DECIMAL(18,2), "
+        "AccountOpenedDate DATE, PaymentDays INT, IsOnCreditHold BOOLEAN, PhoneNumber STRING"),
+    "purchasing_purchaseorders": (
+        "PurchaseOrderID BIGINT, SupplierID BIGINT, OrderDate DATE, DeliveryMethodID BIGINT, "
+        "ContactPersonID BIGINT, ExpectedDeliveryDate DATE, SupplierReference STRING, "
+        "IsOrderFinalized BOOLEAN, Comments STRING, LastEditedWhen TIMESTAMP_NTZ"),
+    "purchasing_purchaseorderlines": (
+        "PurchaseOrderLineID BIGINT, PurchaseOrderID BIGINT, StockItemID BIGINT, OrderedOuters INT, "
+        "Description STRING, ReceivedOuters INT, PackageTypeID BIGINT, "
+        "ExpectedUnitPricePerOuter DECIMAL(18,2), LastReceiptDate STRING, "
+        "IsOrderLineFinalized BOOLEAN, LastEditedWhen TIMESTAMP_NTZ"),
+    "sales_orders": (
+        "OrderID BIGINT, CustomerID BIGINT, SalespersonPersonID BIGINT, BackorderOrderID BIGINT, "
+        "OrderDate STRING, ExpectedDeliveryDate STRING, CustomerPurchaseOrderNumber STRING, "
+        "IsUndersupplyBackordered BOOLEAN, Comments STRING, LastEditedWhen TIMESTAMP_NTZ"),
+    "sales_orderlines": (
+        "OrderLineID BIGINT, OrderID BIGINT, StockItemID BIGINT, Description STRING, "
+        "PackageTypeID BIGINT, Quantity INT, UnitPrice DECIMAL(18,2), TaxRate DECIMAL(18,3), "
+        "PickedQuantity INT, PickingCompletedWhen STRING, LastEditedWhen TIMESTAMP_NTZ"),
+    "sales_invoices": (
+        "InvoiceID BIGINT, CustomerID BIGINT, OrderID BIGINT, InvoiceDate DATE, "
+        "DeliveryInstructions STRING, TotalDryItems INT, TotalChillerItems INT, "
+        "LastEditedWhen TIMESTAMP_NTZ"),
+    "warehouse_stockitemtransactions": (
+        "StockItemTransactionID BIGINT, StockItemID BIGINT, TransactionTypeID BIGINT, "
+        "CustomerID BIGINT, InvoiceID BIGINT, SupplierID BIGINT, PurchaseOrderID BIGINT, "
+        "TransactionOccurredWhen TIMESTAMP_NTZ, Quantity INT, LastEditedWhen TIMESTAMP_NTZ"),
+    "warehouse_coldroomtemperatures": (
+        "ColdRoomTemperatureID BIGINT, ColdRoomSensorNumber INT, RecordedWhen TIMESTAMP_NTZ, "
+        "Temperature DECIMAL(10,2), ReceivedWhen TIMESTAMP_NTZ"),
+}
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One table, read lazily; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+    """One table, read lazily; filters and projections reach the scan.
+
+    Export tables are read with their declared schema; any other table's
+    schema is inferred from its files.
+    """
+    reader = spark.read
+    if name in WAREHOUSE_SCHEMAS:
+        reader = reader.schema(WAREHOUSE_SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
 
 
 class Warehouse:
