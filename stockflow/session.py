@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints written to cut lineage are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
