@@ -7,7 +7,7 @@ balance per row.
 
 Two balances are offered:
 
-* ``"previous"`` (the default) is the balance the original reports use: this
+* ``"previous"`` (the default) is the long-standing report balance: this
   row's quantity plus the previous row's quantity.  It is *not* a running
   total; quantities 100, -30, -20 give 100, 70, -50.  Two consecutive sales
   therefore flag an item as at risk even when stock remains.
