@@ -43,7 +43,17 @@ def sequence_balances(df: DataFrame, entity: str, chunk: Sequence[str],
     """
     chunk = list(chunk)
     totals = dict(entity_totals or {})
-    w_in = Window.partitionBy(entity, *chunk).orderBy(*_ordered(order))
+    # Chunk columns may be null, and null never equals null in a join; the
+    # rows are partitioned and joined on a null flag plus the value as text,
+    # which is never null and tells every distinct value apart.
+    keys = []
+    encoded = {}
+    for i, c in enumerate(chunk):
+        encoded[f"_seqn{i}"] = F.col(c).isNull()
+        encoded[f"_seqv{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        keys += [f"_seqn{i}", f"_seqv{i}"]
+    df = df.withColumns(encoded)
+    w_in = Window.partitionBy(entity, *keys).orderBy(*_ordered(order))
     cols = {
         "_seq_lag": F.lag(value).over(w_in),
         "_seq_first": F.lag(F.lit(1)).over(w_in).isNull(),
@@ -55,25 +65,26 @@ def sequence_balances(df: DataFrame, entity: str, chunk: Sequence[str],
     # One row per chunk: its total, its last value and the entity totals'
     # parts, aggregated map-side before the shuffle.
     order_key = F.struct(*[F.col(c) for c in order])
-    chunks = df.groupBy(entity, *chunk).agg(
+    chunks = df.groupBy(entity, *keys).agg(
+        *[F.first(c).alias(c) for c in chunk],
         F.sum(value).alias("_seq_chunk_sum"),
         F.max_by(value, order_key).alias("_seq_chunk_last"),
         *[F.sum(expr).alias(f"_seq_chunk_{name}") for name, expr in totals.items()])
     w_chunks = Window.partitionBy(entity).orderBy(*_ordered(chunk))
     w_entity = w_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = chunks.select(
-        entity, *chunk,
+        entity, *keys,
         F.lag("_seq_chunk_last").over(w_chunks).alias("_seq_prev_chunk_last"),
         F.coalesce(F.sum("_seq_chunk_sum").over(
             w_chunks.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_seq_offset"),
         *[F.sum(f"_seq_chunk_{name}").over(w_entity).alias(name) for name in totals])
 
-    out = rows.join(carry, on=[entity, *chunk], how="inner")
+    out = rows.join(carry, on=[entity, *keys], how="inner")
     if previous_col:
         prev = F.when(F.col("_seq_first"), F.col("_seq_prev_chunk_last")) \
                 .otherwise(F.col("_seq_lag"))
         out = out.withColumn(previous_col, F.coalesce(prev, F.lit(0)) + F.col(value))
     if running_col:
         out = out.withColumn(running_col, F.col("_seq_offset") + F.col("_seq_run"))
-    return out.drop(*cols, "_seq_prev_chunk_last", "_seq_offset")
+    return out.drop(*cols, *keys, "_seq_prev_chunk_last", "_seq_offset")

@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,order", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("scale", ["sf001", "odd"])
+@pytest.mark.parametrize("scale", ["sf001", "odd", "sf01"])
 def test_matches_oracle(spark, request, scale, name, job, sql, order):
     base = request.getfixturevalue(scale)
     assert_matches(job(spark, base), base, sql, ordered_by=order)
