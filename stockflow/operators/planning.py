@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame

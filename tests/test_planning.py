@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import planning as PL
