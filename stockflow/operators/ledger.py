@@ -32,6 +32,7 @@ from stockflow.operators.orders import (
     open_sales_lines,
 )
 from stockflow.operators.sequence import sequence_balances
+from stockflow.session import cut_lineage
 
 LOW_STOCK = 1000
 # Purchase orders left out of the ledger by default (a known bad order).
@@ -143,6 +144,10 @@ def stock_ledger(holdings: DataFrame, items: DataFrame,
 
 
 def _at_risk(ledger: DataFrame) -> DataFrame:
+    # The ledger feeds two branches (the per-item minimum and the rows kept);
+    # materialising it once in the shared checkpoint folder avoids computing
+    # it twice.
+    ledger = cut_lineage(ledger)
     short_items = ledger.groupBy("StockItemID").agg(
         F.min("ExpectedQuantityOnHand").alias("_lowest")) \
         .filter(F.col("_lowest") < 0).select("StockItemID")
@@ -152,7 +157,8 @@ def _at_risk(ledger: DataFrame) -> DataFrame:
 def stock_at_risk(ledger: DataFrame) -> DataFrame:
     """Every ledger row of each item whose balance goes below zero anywhere.
 
-    Sorted by item, then date.  Works on either balance mode.
+    Sorted by item, then date.  Works on either balance mode.  The ledger is
+    computed (and checkpointed) when this is called.
     """
     return _at_risk(ledger).select(*LEDGER_COLUMNS).orderBy(
         F.col("StockItemID").asc_nulls_first(),
@@ -181,7 +187,7 @@ def item_inventory(ledger_with_keys: DataFrame, item_id) -> DataFrame:
         .select(*LEDGER_COLUMNS)
 
 
-def first_shortfall_date(runningledger_with_order_keys: DataFrame) -> DataFrame:
+def first_shortfall_date(running_ledger: DataFrame) -> DataFrame:
     """Per item that runs short: first shortfall, lowest point, final balance.
 
     One grouped aggregate: the smallest ``(order key)`` among negative rows
@@ -190,7 +196,7 @@ def first_shortfall_date(runningledger_with_order_keys: DataFrame) -> DataFrame:
     """
     bal = F.col("ExpectedQuantityOnHand")
     key = [F.col(c) for c in LEDGER_ORDER]
-    agg = runningledger_with_order_keys.groupBy("StockItemID").agg(
+    agg = running_ledger.groupBy("StockItemID").agg(
         F.min(F.when(bal < 0, F.struct(*key, bal.alias("b")))).alias("_short"),
         F.min(F.struct(bal.alias("b"), *key)).alias("_low"),
         F.sum("Quantity").alias("_final"),
@@ -204,7 +210,7 @@ def first_shortfall_date(runningledger_with_order_keys: DataFrame) -> DataFrame:
         F.col("_final").cast("int").alias("final_balance"))
 
 
-def expedite_candidates(runningledger_with_order_keys: DataFrame,
+def expedite_candidates(running_ledger: DataFrame,
                         as_of=SNAPSHOT_DAY) -> DataFrame:
     """Open purchase lines that could be rushed to cover a first shortfall.
 
@@ -213,7 +219,8 @@ def expedite_candidates(runningledger_with_order_keys: DataFrame,
     item's lead time.  A purchase due on or after ``short_date`` qualifies
     when ``rush_date`` is not later than ``short_date``.
     """
-    ledger = runningledger_with_order_keys
+    # Used twice below (shortfalls and purchase rows): materialise it once.
+    ledger = cut_lineage(running_ledger)
     bal = F.col("ExpectedQuantityOnHand")
     key = [F.col(c) for c in LEDGER_ORDER]
     shorts = ledger.groupBy("StockItemID").agg(
