@@ -87,3 +87,14 @@ def test_current_versions_store_is_idempotent(spark, sf001, scratch):
     again = MP.movement_current_versions(spark, sf001, store=store)
     assert sorted(map(tuple, again.collect()), key=repr) == rows
     assert len(rows) == first.select("StockItemTransactionID").distinct().count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches(MP.late_arrival_report(spark, sf001), sf001, M.LATE_ARRIVAL_REPORT_SQL)
+        assert_matches(MP.cold_room_hourly_stats_batch(spark, sf001), sf001,
+                       C.COLD_ROOM_HOURLY_STATS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
