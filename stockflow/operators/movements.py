@@ -343,3 +343,56 @@ SELECT c.StockItemID, s.SupplierID, c.QuantityOnHand, c.avg_daily_issue, c.days_
        s.LeadTimeDays, s.LeadTimeDays - c.days_of_cover AS gap_days
 FROM c JOIN warehouse_stockitems s ON c.StockItemID = s.StockItemID
 WHERE c.days_of_cover < s.LeadTimeDays"""
+
+
+def stock_turnover(current: DataFrame, holdings: DataFrame, as_of=SNAPSHOT_DAY,
+                   window_days: int = 365) -> DataFrame:
+    """Stock turns per item over the last ``window_days`` days.
+
+    ``issued_units`` is minus the sum of issue quantities dated in the window.
+    ``avg_on_hand`` is the mean end-of-day stock over the window's days, with
+    stock reconstructed from the snapshot back through the movements (as in
+    :func:`stock_history_by_day`) and held constant between movement days;
+    before an item's first movement its stock is that movement's opening
+    level.  ``turnover`` is issued units over average stock (null unless the
+    average is positive) and ``days_on_hand`` the window length over it.
+
+    Everything runs on one row per item and movement day, so a busy item
+    costs no more than a quiet one.
+    """
+    from pyspark.sql import Window
+
+    end = as_date(as_of)
+    start = F.date_sub(end, window_days - 1)
+    history = stock_history_by_day(current, holdings, as_of)
+    by_item = Window.partitionBy("StockItemID").orderBy("day")
+    seg = history.withColumn("_next", F.lead("day").over(by_item)).withColumn(
+        "_first", F.lag("day").over(by_item).isNull())
+    seg_end = F.least(F.coalesce(F.date_sub("_next", 1), end), end)
+    seg_start = F.greatest(F.col("day"), start)
+    held_days = F.greatest(F.datediff(seg_end, seg_start) + 1, F.lit(0))
+    before_days = F.when(F.col("_first"),
+                         F.greatest(F.datediff(F.col("day"), start), F.lit(0))).otherwise(0)
+    opening = F.col("closing_quantity") - F.col("day_net")
+    weighted = seg.select(
+        "StockItemID",
+        (F.col("closing_quantity") * held_days + opening * before_days).alias("_stock_days"))
+    stock = weighted.groupBy("StockItemID").agg(F.sum("_stock_days").alias("_stock_days"))
+    day = F.to_date("TransactionOccurredWhen")
+    issued = current.filter((F.col("TransactionTypeID") == ISSUE_TYPE)
+                            & (day >= start) & (day <= end)) \
+        .groupBy("StockItemID").agg((-F.sum("Quantity")).cast("bigint").alias("_issued"))
+    base = holdings.select("StockItemID", "QuantityOnHand") \
+        .join(stock, "StockItemID", "left").join(issued, "StockItemID", "left")
+    # Items without any movement held their snapshot stock all along.
+    avg = (F.coalesce(F.col("_stock_days"),
+                      F.col("QuantityOnHand").cast("bigint") * window_days)
+           / F.lit(float(window_days)))
+    out = base.select(
+        "StockItemID",
+        F.coalesce(F.col("_issued"), F.lit(0).cast("bigint")).alias("issued_units"),
+        avg.cast("double").alias("avg_on_hand"))
+    turnover = F.when(F.col("avg_on_hand") > 0, F.col("issued_units") / F.col("avg_on_hand"))
+    return out.withColumn("turnover", turnover.cast("double")).withColumn(
+        "days_on_hand",
+        F.when(F.col("turnover") > 0, F.lit(float(window_days)) / F.col("turnover")))

@@ -97,6 +97,12 @@ def cover_below_lead_time(spark: SparkSession, base: str) -> DataFrame:
     return M.cover_below_lead_time(days_of_cover(spark, base), w.warehouse_stockitems)
 
 
+def stock_turnover(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse(spark, base)
+    return M.stock_turnover(_current(w, "TransactionTypeID", *_ITEM_DAY),
+                            w.warehouse_stockitemholdings)
+
+
 def slow_moving_items(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     return M.slow_moving_items(_current(w, "TransactionTypeID", *_ITEM_DAY),

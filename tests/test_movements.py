@@ -98,3 +98,39 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
                        C.COLD_ROOM_HOURLY_STATS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_stock_turnover_matches_a_day_by_day_walk(spark, sf001):
+    import datetime as dt
+    from stockflow.sources.tables import Warehouse
+    w = Warehouse(spark, sf001)
+    cur = M.current_versions(w.warehouse_stockitemtransactions).collect()
+    held = {r.StockItemID: r.QuantityOnHand for r in w.warehouse_stockitemholdings.collect()}
+    end, start = dt.date(2016, 5, 31), dt.date(2016, 5, 31) - dt.timedelta(days=364)
+    net, issued = {}, {}
+    for r in cur:
+        d = r.TransactionOccurredWhen.date()
+        if d <= end:
+            net.setdefault(r.StockItemID, {}).setdefault(d, 0)
+            net[r.StockItemID][d] += r.Quantity
+        if r.TransactionTypeID == 10 and start <= d <= end:
+            issued[r.StockItemID] = issued.get(r.StockItemID, 0) - r.Quantity
+    got = {r.StockItemID: r for r in MP.stock_turnover(spark, sf001).collect()}
+    assert set(got) == set(held)
+    for item, qoh in held.items():
+        days = net.get(item, {})
+        # Stock at the end of day d = snapshot minus everything dated after d.
+        total_after = sum(days.values())
+        level = qoh - total_after  # before the first movement
+        stock_sum = 0
+        d = min(days) if days else start
+        walk = min(d, start)
+        while walk <= end:
+            level += days.get(walk, 0)
+            if walk >= start:
+                stock_sum += level
+            walk += dt.timedelta(days=1)
+        avg = stock_sum / 365
+        r = got[item]
+        assert r.issued_units == issued.get(item, 0)
+        assert abs(r.avg_on_hand - avg) < 1e-6
