@@ -15,7 +15,8 @@ JOBS = {
     **{n: getattr(purchasing, n) for n in (
         "po_lead_days", "supplier_lead_times", "pos_by_supplier", "distinct_suppliers",
         "top_suppliers", "supplier_actual_lead_times", "supplier_on_time_rate",
-        "supplier_scorecard", "supplier_monthly_spend", "approx_supplier_lead_quantiles")},
+        "supplier_scorecard", "supplier_monthly_spend", "approx_supplier_lead_quantiles",
+        "supplier_slip_trend")},
     **{n: getattr(sales, n) for n in (
         "monthly_item_sales", "weekly_item_demand", "customer_sales_summary",
         "top_items_by_units", "top_items_per_supplier", "customer_credit_exposure",
@@ -26,7 +27,8 @@ JOBS = {
         "duplicate_movement_report", "invoice_movement_mismatch", "days_of_cover",
         "slow_moving_items", "approx_distinct_customers_per_item", "approx_top_selling_items",
         "stocktake_variance", "stock_valuation", "cold_room_excursions",
-        "cold_room_sensor_gaps", "cold_room_feed_health")},
+        "cold_room_sensor_gaps", "cold_room_feed_health", "cover_below_lead_time",
+        "stock_turnover")},
     **{n: getattr(masterdata, n) for n in (
         "bill_to_root_resolution", "backorder_chain_roots", "duplicate_item_names")},
     **{n: getattr(planning, n) for n in (
