@@ -38,6 +38,22 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def describe(name: str, fn: Callable) -> str:
+    """First docstring line of a job, or of the operator it wraps."""
+    from stockflow.operators import (
+        chains, coldroom, conform, holdings, items, ledger, movements as mv, orders,
+        planning as pl, purchasing as pu, sales as sa, sketches)
+    doc = inspect.getdoc(fn)
+    if not doc:
+        for module in (ledger, orders, pu, sa, mv, holdings, coldroom, conform, chains,
+                       items, sketches, pl):
+            op = getattr(module, name, None)
+            if callable(op) and inspect.getdoc(op):
+                doc = inspect.getdoc(op)
+                break
+    return (doc or "").split("\n")[0]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stockflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -53,8 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.command == "list":
         for name in sorted(available):
-            doc = (inspect.getdoc(available[name]) or "").split("\n")[0]
-            print(f"{name:36s} {doc}")
+            print(f"{name:36s} {describe(name, available[name])}")
         return 0
     if args.job not in available:
         print(f"unknown job {args.job!r}; see `python -m stockflow list`", file=sys.stderr)

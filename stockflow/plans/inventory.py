@@ -52,10 +52,12 @@ def stock_ledger_running(spark: SparkSession, base: str, **params) -> DataFrame:
 
 
 def stock_at_risk(spark: SparkSession, base: str, **params) -> DataFrame:
+    """Ledger rows of every item whose projected balance goes below zero anywhere."""
     return L.stock_at_risk(_ledger(spark, base, "previous", **params))
 
 
 def stock_at_risk_running(spark: SparkSession, base: str, **params) -> DataFrame:
+    """Running-balance ledger rows of every item whose running balance goes negative."""
     return L.stock_at_risk(_ledger(spark, base, "running", **params))
 
 

@@ -132,16 +132,20 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cold_room_hourly_stats_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly reading statistics per sensor, computed at once from the table."""
     return C.hourly_stats(_readings(spark, base))
 
 
 def cold_room_excursions(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive readings above the chiller threshold, per sensor."""
     return C.excursions(_readings(spark, base))
 
 
 def cold_room_sensor_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Gaps of more than ten minutes between a sensor's readings."""
     return C.sensor_gaps(_readings(spark, base))
 
 
 def cold_room_feed_health(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, unique, redelivered, late and null readings per sensor and day."""
     return C.feed_health(Warehouse(spark, base).warehouse_coldroomtemperatures)
