@@ -100,9 +100,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_stock_turnover_matches_a_day_by_day_walk(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_stock_turnover_matches_a_day_by_day_walk(spark, request, scale):
     import datetime as dt
     from stockflow.sources.tables import Warehouse
+    sf001 = request.getfixturevalue(scale)
     w = Warehouse(spark, sf001)
     cur = M.current_versions(w.warehouse_stockitemtransactions).collect()
     held = {r.StockItemID: r.QuantityOnHand for r in w.warehouse_stockitemholdings.collect()}
