@@ -161,6 +161,7 @@ def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPS
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
     end = last_full_week(as_of)
     start = end - dt.timedelta(weeks=weeks - 1)
@@ -174,7 +175,6 @@ def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPS
         F.sum("units").alias("total_units")).filter(F.col("total_units") > 0)
     dense = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)),
                         lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
-    from pyspark.ml.functions import array_to_vector
     raw = per_item.select("StockItemID", "total_units", array_to_vector(dense).alias("_raw"))
     # Materialise the features: k-means passes over them many times.
     features = cut_lineage(Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw))
@@ -182,7 +182,6 @@ def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPS
                    predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
     scored = model.transform(features)
-    from pyspark.ml.functions import vector_to_array
     arr = scored.select("StockItemID", "cluster", "total_units",
                         vector_to_array("features").alias("_f"))
     # k centres: a table whose size is fixed by k, safe to broadcast.
@@ -198,8 +197,6 @@ def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPS
 
 PLAN_SCHEMA = ("StockItemID long, order_date date, arrival_date date, order_outers long, "
                "order_units long, position_before long, ReorderLevel int, TargetStockLevel int")
-
-
 PLAN_COLUMNS = ["StockItemID", "order_date", "arrival_date", "order_outers", "order_units",
                 "position_before", "ReorderLevel", "TargetStockLevel"]
 
