@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connected_components
@@ -90,25 +90,38 @@ def _set_number(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0]) or 1
 
 
-def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = band_edges(1000)
+def _with_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Size and number of each row's set: ``doc_id``, ``text_hash``, ``n_shingles``, ``node``."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(2)):
                 part = batch.slice(a, b - a)
                 sets = shingle_sets(part.column(2), words)
-                most = max((len(s) for s in sets), default=0) * 100 // percent + 1
-                if most >= edges[-2]:
-                    edges = band_edges(most)
-                keys = [sketch_keys(s, percent, edges).view(np.int64) for s in sets]
-                offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_number(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))],
-                    names=["doc_id", "text_hash", "n_shingles", "node", "keys"])
+                     pa.array([_set_number(s) for s in sets], pa.int64())], names=["doc_id", "text_hash", "n_shingles", "node"])
 
-    return docs.mapInArrow(sketch, "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, node BIGINT, keys ARRAY<BIGINT>")
+    return docs.mapInArrow(number, "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, node BIGINT")
+
+
+def _sketch_blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row of (``key``, ``node``) for each block of each sketch; a task writes equal sets once."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges, seen = band_edges(1000), set()
+        for batch in batches:
+            for a, b in slices(batch.column(2)):
+                sets = {_set_number(s): s for s in shingle_sets(batch.column(2).slice(a, b - a), words) if len(s)}
+                new = {n: s for n, s in sets.items() if n not in seen}
+                seen.update(new)
+                most = max(map(len, new.values()), default=0) * 100 // percent + 1
+                if most >= edges[-2]:
+                    edges = band_edges(most)
+                keys = [sketch_keys(s, percent, edges).view(np.int64) for s in new.values()]
+                nodes = np.repeat(np.fromiter(new, np.int64, len(new)), [len(k) for k in keys]) if keys else []
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys) if keys else [], pa.int64()), pa.array(nodes, pa.int64())],
+                                                 names=["key", "node"])
+
+    return docs.mapInArrow(sketch, "key BIGINT, node BIGINT")
 
 
 def _compare(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -188,15 +201,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                          F.col(text).alias("text"))
-    rows = cut_lineage(_sketched(source, words, percent))
+    rows = cut_lineage(_with_sets(source, words))
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.first(F.struct("doc_id", "text_hash", "n_shingles", "keys")).alias("d")).select("node", "d.*")
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = keys.join(shared.select("key", "low"), "key").where("node > low").select("low", "node")
+        F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("d")).select("node", "d.*")
+    # Sorted by block, each set is tied to the one before it that has the same block.
+    same_block = Window.partitionBy("key").orderBy("node")
+    near = _sketch_blocks(source, words, percent).withColumn("low", F.lag("node").over(same_block)) \
+        .where("low < node").select("low", "node")
     families = connected_components(near, "low", "node")
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    members = cut_lineage(families.join(nodes.drop("keys"), "node"))
+    members = cut_lineage(families.join(nodes, "node"))
     parts = members.groupBy("root").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / GROUP_SHINGLES), F.ceil(F.count(F.lit(1)) / GROUP_DOCS)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -210,7 +224,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     links = _verified(placed.select("place", "node", "text").repartition("place").sortWithinPartitions("place"),
                       words, percent)
     roots = connected_components(links, "a", "b")
-    grouped = rows.drop("keys").join(roots, "node", "left").withColumn(
+    grouped = rows.join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     heads = grouped.where("n_shingles > 0").groupBy("root").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("head"))
@@ -230,7 +244,18 @@ def keep_first(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str =
     names = docs.columns
     inner = docs.toDF(*[f"c{i}" for i in range(len(names))])
     key, body = inner.columns[names.index(doc_id)], inner.columns[names.index(text)]
-    dropped = similar_groups(inner, words, percent, key, body).where(~F.col("first")).select("doc_id", "text_hash").distinct()
+    groups = cut_lineage(similar_groups(inner, words, percent, key, body).select("doc_id", "text_hash", "first"))
     rows = inner.withColumn("text_hash", F.xxhash64(body)).withColumn("doc_id", F.col(key).cast("bigint"))
-    kept = rows.join(dropped, (rows["text_hash"] == dropped["text_hash"]) & rows["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select(*inner.columns).toDF(*names)
+
+    def same(other: DataFrame) -> Column:
+        return (rows["text_hash"] == other["text_hash"]) & rows["doc_id"].eqNullSafe(other["doc_id"])
+
+    repeated = groups.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"), F.bool_or("first").alias("first")).where("n > 1")
+    gone = groups.where(~F.col("first")).select("doc_id", "text_hash")
+    if repeated.isEmpty():
+        kept = rows.join(gone, same(gone), "left_anti")
+    else:  # the few repeated rows are put in order apart from the others
+        gone, once = gone.unionByName(repeated.select("doc_id", "text_hash")), repeated.where("first")
+        kept = rows.join(gone, same(gone), "left_anti").unionByName(
+            rows.join(once, same(once), "left_semi").dropDuplicates(["doc_id", "text_hash"]))
+    return kept.select(*inner.columns).toDF(*names)
