@@ -22,8 +22,8 @@ from stockflow.llm.components import connected_components
 from stockflow.llm.words import mix, runs_of, slices, text_bytes, word_hashes, word_spans
 from stockflow.session import cut_lineage
 
-BAND_GROWTH = 1.5      # largest by smallest set size of a band
-BLOCK_BITS = 256
+BAND_GROWTH = 1.25     # largest by smallest set size of a band
+BLOCK_BITS = 1 << 32   # so many that two shingles hardly ever share one
 GROUP_SHINGLES = 400_000  # shingles of the documents compared in one go, about
 GROUP_DOCS = 1000
 
@@ -68,14 +68,14 @@ def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> np.ndar
         differ = 2 * (edges[band + 1] - 1) * (100 - percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are similar at this size
-        spare = 1 + (differ + 1) // 8
+        spare = 2 + (differ + 1) // 4
         blocks = differ + 1 + spare
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        bit = block * np.uint64(BLOCK_BITS) + (shingles & np.uint64(BLOCK_BITS - 1))
+        bit = block * np.uint64(BLOCK_BITS) + shingles % np.uint64(BLOCK_BITS)
         block = block.astype(np.int64)
         parity = np.zeros(blocks, np.uint64)
         # The exclusive or of the flipped bits' numbers stands for the block's bits.
-        np.bitwise_xor.at(parity, block, mix(bit + np.uint64(band << 40)))
+        np.bitwise_xor.at(parity, block, mix(bit + np.uint64(band << 56)))
         full = np.bincount(block, minlength=blocks)
         kept = np.argsort(full, kind="stable")[spare:]
         out.append(mix(parity[kept] + kept.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
@@ -204,9 +204,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     rows = cut_lineage(_with_sets(source, words))
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("d")).select("node", "d.*")
-    # Sorted by block, each set is tied to the one before it that has the same block.
+    # Each set is tied to the smallest one that has the same block, which is often the same for many blocks.
     same_block = Window.partitionBy("key").orderBy("node")
-    near = _sketch_blocks(source, words, percent).withColumn("low", F.lag("node").over(same_block)) \
+    near = _sketch_blocks(source, words, percent).withColumn("low", F.first("node").over(same_block)) \
         .where("low < node").select("low", "node")
     families = connected_components(near, "low", "node")
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.words import slices
 
 BLANK = "▁"         # stands for a blank in the model's pieces
-REMEMBERED = 400_000  # solved words a process keeps, about
+REMEMBERED = 250_000  # solved words a process keeps, about
 LONG_WORD = 32      # characters; longer words are solved one by one
 SLOTS = 1 << 19     # of the table that finds pieces and their beginnings by hash
 START_ONLY = -2     # stands for letters that only begin a piece
