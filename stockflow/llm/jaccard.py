@@ -11,6 +11,7 @@ their sets compared exactly.  No similar pair can be missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -196,8 +197,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
 
     Equal sets are folded into one node first, so a large group of copies
     costs one comparison.  Documents that share a block of their sketches form
-    a family; its members are compared with each other in parts of bounded
-    size, each part with each other part in a task of its own.
+    a family; its members of similar size are compared with each other in parts of
+    bounded size, each part with each other part in a task of its own.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                          F.col(text).alias("text"))
@@ -211,14 +212,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     families = connected_components(near, "low", "node")
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
     members = cut_lineage(families.join(nodes, "node"))
-    parts = members.groupBy("root").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES), F.ceil(F.count(F.lit(1)) / GROUP_DOCS)).cast("int").alias("parts"))
+    # Within a family, sets are compared with those of their size band and the next ones that similar sets may lie in.
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) / math.log(BAND_GROWTH)).cast("int")
+
+    largest = F.floor(F.col("n_shingles") * 100 / percent)
+    members = members.withColumn("band", F.explode(F.sequence(band(F.col("n_shingles")), band(largest))))
+    parts = members.groupBy("root", "band").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES), F.ceil(F.count(F.lit(1)) / GROUP_DOCS)).cast("int").alias("parts"),
+        F.count(F.lit(1)).alias("sets")).where("sets > 1")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    # A family of one part is compared within it; of more, each part meets each other part.
-    placed = members.join(parts, "root").withColumn("own", own).select(
+    # A band of one part is compared within it; of more, each part meets each other part.
+    placed = members.join(parts, ["root", "band"]).withColumn("own", own).select(
         "doc_id", "text_hash", "node", F.explode(F.transform(
             F.sequence(F.lit(0), F.greatest(F.col("parts") - 2, F.lit(0))),
-            lambda i: F.xxhash64("root", F.least("own", i + (i >= F.col("own")).cast("int")),
+            lambda i: F.xxhash64("root", "band", F.least("own", i + (i >= F.col("own")).cast("int")),
                                  F.greatest("own", i + (i >= F.col("own")).cast("int"))))).alias("place"))
     placed = placed.join(source.hint("merge"), [placed.doc_id.eqNullSafe(source.doc_id), placed.text_hash == source.text_hash])
     links = _verified(placed.select("place", "node", "text").repartition("place").sortWithinPartitions("place"),
