@@ -165,6 +165,17 @@ def stock_at_risk(ledger: DataFrame) -> DataFrame:
         F.col("InventoryImpactDate").asc_nulls_first())
 
 
+def _capitals(text: str) -> str:
+    """SQL for ``text`` upper-cased one character at a time; characters that would become several stay."""
+    return (f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), "
+            "c -> if(length(upper(c)) = 1, upper(c), c)), '')")
+
+
+def name_matches(name: str, fragment: str) -> str:
+    """SQL condition: ``name`` contains ``fragment``, whose ``%`` and ``_`` are wildcards, ignoring case."""
+    return f"{_capitals(name)} LIKE concat('%', replace({_capitals(fragment)}, '^', '^^'), '%') ESCAPE '^'"
+
+
 def find_stock_items(items: DataFrame, ledger: DataFrame,
                      fragment: str | None) -> DataFrame:
     """Ledger items whose name contains ``fragment``, ignoring case.
@@ -173,9 +184,8 @@ def find_stock_items(items: DataFrame, ledger: DataFrame,
     every name and a null one none.  The fragment is passed as a value, never
     spliced into SQL text.
     """
-    pattern = F.concat(F.lit("%"), F.upper(F.lit(fragment).cast("string")), F.lit("%"))
-    hits = items.select("StockItemID", "StockItemName") \
-        .filter(F.like(F.upper(F.col("StockItemName")), pattern))
+    hits = items.select("StockItemID", "StockItemName", F.lit(fragment).cast("string").alias("_fragment")) \
+        .filter(F.expr(name_matches("StockItemName", "_fragment"))).drop("_fragment")
     return hits.join(ledger.select("StockItemID"), "StockItemID", "left_semi") \
         .orderBy("StockItemID")
 

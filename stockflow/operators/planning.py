@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -94,92 +95,108 @@ def received_history(po_lines: DataFrame, po_headers: DataFrame) -> DataFrame:
 
 
 def predict_receipt_dates(history: DataFrame, targets: DataFrame, items: DataFrame,
-                          min_lines: int = 5) -> DataFrame:
+                          prior_lines: float = 5.0, as_of=None) -> DataFrame:
     """Predict a receipt date for each target purchase line.
 
     ``targets`` needs ``PurchaseOrderLineID, PurchaseOrderID, StockItemID,
     SupplierID, OrderDate, ExpectedDeliveryDate``.  The median slip past the
-    promised date is learned per supplier and item, per supplier, and over
-    all received lines; the most specific one with at least ``min_lines``
-    lines is used.  Lines without a promised date are dated by the order date
-    plus the supplier's median lead, else the item's stated lead time.
+    promised date is learned per supplier and item, per supplier and over all
+    received lines.  Each is blended with the wider one by its number of
+    lines, the wider one counting as ``prior_lines`` lines.  Lines without a
+    promised date are dated by the order date plus a lead, blended likewise
+    from the supplier's median and the item's stated lead time.
+
+    With ``as_of``, the targets are still open on that day.  A prediction up to
+    that day is replaced by the median over the received lines that were later
+    than the line is already, and at least by the next day.
     """
     def med(c):
         return F.percentile_approx(c, 0.5, 10000)
 
     by_pair = history.groupBy("SupplierID", "StockItemID").agg(
-        med("slip_days").alias("_slip_pair"), F.count(F.lit(1)).alias("_n_pair"))
+        med("slip_days").alias("_slip_pair"), F.count("slip_days").alias("_n_pair"))
     by_supplier = history.groupBy("SupplierID").agg(
-        med("slip_days").alias("_slip_sup"), med("lead_days").alias("_lead_sup"),
-        F.count(F.lit(1)).alias("_n_sup"))
-    # The all-supplier median is one number; it is read once and used as a literal.
-    overall = history.agg(med("slip_days").alias("s"), F.count(F.lit(1)).alias("n")).first()
+        med("slip_days").alias("_slip_sup"), F.count("slip_days").alias("_n_sup"),
+        med("lead_days").alias("_lead_sup"), F.count("lead_days").alias("_n_lead"))
+    # One row per day of slip, however many lines were received.
+    slips = history.filter(F.col("slip_days").isNotNull()).groupBy("slip_days").agg(F.count(F.lit(1)).alias("_n"))
+    overall = history.agg(med("slip_days")).first()[0] or 0
+
+    def blend(value, n, wider):
+        return F.coalesce((value * n + prior_lines * wider) / (n + prior_lines), wider)
+
     t = targets.join(by_pair, ["SupplierID", "StockItemID"], "left") \
         .join(by_supplier, "SupplierID", "left") \
-        .join(items.select("StockItemID", "LeadTimeDays"), "StockItemID", "left") \
-        .withColumn("_slip_all", F.lit(overall["s"]).cast("int")) \
-        .withColumn("_n_all", F.lit(overall["n"] or 0).cast("long"))
+        .join(items.select("StockItemID", "LeadTimeDays"), "StockItemID", "left")
+    slip = blend(F.col("_slip_pair"), F.col("_n_pair"),
+                 blend(F.col("_slip_sup"), F.col("_n_sup"), F.lit(float(overall))))
+    lead = blend(F.col("_lead_sup"), F.col("_n_lead"), F.coalesce(F.col("LeadTimeDays").cast("double"), F.col("_lead_sup").cast("double")))
     promised = F.col("ExpectedDeliveryDate").isNotNull()
-    basis = F.when(promised & (F.col("_n_pair") >= min_lines), "supplier_item") \
-        .when(promised & (F.col("_n_sup") >= min_lines), "supplier") \
-        .when(promised & (F.col("_n_all") >= min_lines), "all_suppliers") \
-        .when(promised, "promised_date") \
-        .when(F.col("_n_sup") >= min_lines, "supplier_lead") \
-        .when(F.col("LeadTimeDays").isNotNull(), "item_lead_time")
-    slip = F.when(F.col("basis") == "supplier_item", F.col("_slip_pair")) \
-        .when(F.col("basis") == "supplier", F.col("_slip_sup")) \
-        .when(F.col("basis") == "all_suppliers", F.col("_slip_all")).otherwise(F.lit(0))
-    predicted = F.when(promised, F.date_add("ExpectedDeliveryDate", slip.cast("int"))) \
-        .when(F.col("basis") == "supplier_lead", F.date_add("OrderDate", F.col("_lead_sup").cast("int"))) \
-        .when(F.col("basis") == "item_lead_time", F.date_add("OrderDate", F.col("LeadTimeDays")))
-    return t.withColumn("basis", basis).select(
+    t = t.withColumn("_date", F.when(promised, F.date_add("ExpectedDeliveryDate", F.round(slip).cast("int")))
+                     .otherwise(F.date_add("OrderDate", F.round(lead).cast("int")))) \
+        .withColumn("basis", F.when(promised, "promised_date").when(F.col("_date").isNotNull(), "order_date"))
+    if as_of is not None:
+        day = as_date(as_of)
+        late = F.datediff(day, "ExpectedDeliveryDate")
+        delays = t.filter(promised & (F.col("_date") <= day)).select(late.alias("_late")).distinct()
+        longer = delays.join(slips, F.col("slip_days") > F.col("_late")).groupBy("_late").agg(
+            F.percentile("slip_days", F.lit(0.5), F.col("_n")).alias("_slip_late"))
+        t = t.withColumn("_late", late).join(longer, "_late", "left")
+        overdue = F.greatest(F.date_add(day, 1), F.date_add("ExpectedDeliveryDate", F.ceil("_slip_late").cast("int")))
+        t = t.withColumn("basis", F.when(F.col("_date") <= day, "overdue").otherwise(F.col("basis"))) \
+            .withColumn("_date", F.when(F.col("_date") <= day, overdue).otherwise(F.col("_date")))
+    return t.select(
         "PurchaseOrderLineID", "PurchaseOrderID", "SupplierID", "StockItemID", "OrderDate",
-        "ExpectedDeliveryDate", predicted.alias("predicted_receipt_date"),
-        days_between(predicted, "OrderDate").cast("int").alias("predicted_lead_days"), "basis")
+        "ExpectedDeliveryDate", F.col("_date").alias("predicted_receipt_date"),
+        days_between(F.col("_date"), "OrderDate").cast("int").alias("predicted_lead_days"), "basis")
 
 
 def receipt_date_prediction(po_lines: DataFrame, po_headers: DataFrame,
-                            items: DataFrame) -> DataFrame:
-    """Predicted receipt dates for every open purchase line with a header."""
+                            items: DataFrame, as_of=SNAPSHOT_DAY) -> DataFrame:
+    """Predicted receipt dates, after ``as_of``, for every open purchase line with a header."""
     open_lines = open_purchase_lines(po_lines, po_headers).select(
         "PurchaseOrderLineID", "PurchaseOrderID", "StockItemID")
     targets = open_lines.join(po_headers.select("PurchaseOrderID", "SupplierID", "OrderDate",
                                                 "ExpectedDeliveryDate"),
                               "PurchaseOrderID", "inner")
-    return predict_receipt_dates(received_history(po_lines, po_headers), targets, items)
+    return predict_receipt_dates(received_history(po_lines, po_headers), targets, items, as_of=as_of)
 
 
 def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPSHOT_DAY,
-                         weeks: int = 26, k: int = 4, seed: int = 42,
-                         max_iter: int = 30) -> DataFrame:
-    """Cluster items by the shape of their weekly demand over ``weeks`` weeks.
-
-    Each item's weekly units (zero for weeks without orders) form a vector,
-    scaled to unit length so that the pattern, not the volume, decides.
-    Spark ML's k-means refines the centres in distributed passes; items with
-    no demand in the window are not clustered.
+                         k: int = 4, seed: int = 42, max_iter: int = 200) -> DataFrame:
+    """Cluster all items with order lines by the shape of their weekly demand.
+
+    Each item's weekly units (zero for weeks without orders), from the first
+    week of any order to the last full week before ``as_of``, form a vector,
+    scaled to unit length so that the pattern, not the volume, decides.  Items
+    without demand in that time have a zero vector.  Spark ML's k-means
+    refines the centres in distributed passes; a warning tells if they still
+    moved after ``max_iter`` passes.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     end = last_full_week(as_of)
-    start = end - dt.timedelta(weeks=weeks - 1)
-    series = weekly_series(so_lines, so_headers).filter(
-        (F.col("week_start") >= F.lit(start)) & (F.col("week_start") <= F.lit(end)))
+    series = weekly_series(so_lines, so_headers).filter(F.col("week_start") <= F.lit(end))
+    start = series.agg(F.min("week_start")).first()[0] or end
+    weeks = (end - start).days // 7 + 1
     idx = (F.datediff(F.col("week_start"), F.lit(start)) / 7).cast("int")
-    # At most ``weeks`` rows per item after the weekly aggregate, so the map
-    # per item is bounded by the window length, not by the item's volume.
+    # One entry per item and week, so the map per item is bounded by the calendar.
     per_item = series.groupBy("StockItemID").agg(
         F.map_from_entries(F.collect_list(F.struct(idx, F.col("units")))).alias("_m"),
-        F.sum("units").alias("total_units")).filter(F.col("total_units") > 0)
+        F.sum("units").alias("total_units"))
+    every = so_lines.filter(F.col("StockItemID").isNotNull()).select("StockItemID").distinct()
     dense = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
-    raw = per_item.select("StockItemID", "total_units", array_to_vector(dense).alias("_raw"))
+                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
+    raw = every.join(per_item, "StockItemID", "left").select(
+        "StockItemID", F.coalesce("total_units", F.lit(0.0)).alias("total_units"), array_to_vector(dense).alias("_raw"))
     # Materialise the features: k-means passes over them many times.
     features = cut_lineage(Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"the cluster centres still moved after {max_iter} passes", stacklevel=2)
     centres = model.clusterCenters()
     scored = model.transform(features)
     arr = scored.select("StockItemID", "cluster", "total_units",

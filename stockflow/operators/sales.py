@@ -178,7 +178,7 @@ def abc_classification(so_lines: DataFrame) -> DataFrame:
     ranked = global_positions(revenue, [F.col("revenue").desc(), F.col("StockItemID").asc()],
                               value="revenue", position_col="_p", running_col="_run",
                               total_sum_col="_total")
-    share = (F.col("_run") / F.col("_total")).cast("double")
+    share = F.col("_run").cast("double") / F.col("_total").cast("double")
     return ranked.withColumn("cumulative_share", share).select(
             "StockItemID", "revenue", "cumulative_share",
             F.when((F.col("_p") == 1) | (F.col("cumulative_share") <= 0.8), "A")
@@ -186,55 +186,29 @@ def abc_classification(so_lines: DataFrame) -> DataFrame:
 
 
 def basket_item_pairs(so_lines: DataFrame, min_orders: int = 3,
-                      max_basket: int = 500) -> DataFrame:
+                      part_items: int = 500) -> DataFrame:
     """Pairs of items ordered together in at least ``min_orders`` orders.
 
     Items in fewer than ``min_orders`` orders cannot be part of such a pair
-    and are removed first (the a-priori rule).  Pairs are then formed only
-    inside orders with at most ``max_basket`` remaining items, so no task
-    enumerates the pairs of one huge order.  Larger orders are handled
-    without pairing their items:
-
-    * for every pair seen in a small order, the large orders holding both
-      items are counted through two joins on order membership;
-    * a pair seen only in large orders must lie in ``min_orders`` of them,
-      so both items must too; pairs are formed inside large orders only from
-      such items.  With fewer than ``min_orders`` large orders, none are.
+    and are removed first (the a-priori rule).  The items of each order are
+    dealt into parts of about ``part_items``; each part meets all items of
+    the order under a key of its own, so the pairs of a very large order are
+    formed by many tasks.
     """
     baskets = so_lines.select("OrderID", "StockItemID") \
-        .filter(F.col("StockItemID").isNotNull()).distinct()
+        .filter(F.col("StockItemID").isNotNull() & F.col("OrderID").isNotNull()).distinct()
     frequent = baskets.groupBy("StockItemID").agg(F.count(F.lit(1)).alias("_n")) \
         .filter(F.col("_n") >= min_orders).select("StockItemID")
     kept = baskets.join(frequent, "StockItemID", "left_semi")
-    sizes = kept.groupBy("OrderID").agg(F.count(F.lit(1)).alias("_size"))
-    sized = kept.join(sizes, "OrderID", "inner")
-    small = sized.filter(F.col("_size") <= max_basket).select("OrderID", "StockItemID")
-    large = sized.filter(F.col("_size") > max_basket).select("OrderID", "StockItemID")
-
-    def pairs_within(df):
-        a = df.select("OrderID", F.col("StockItemID").alias("item_a"))
-        b = df.select("OrderID", F.col("StockItemID").alias("item_b"))
-        return a.join(b, "OrderID", "inner").filter(F.col("item_a") < F.col("item_b"))
-
-    small_counts = pairs_within(small).groupBy("item_a", "item_b") \
-        .agg(F.count(F.lit(1)).alias("_small"))
-    in_large_a = large.select("OrderID", F.col("StockItemID").alias("item_a"))
-    in_large_b = large.select("OrderID", F.col("StockItemID").alias("item_b"))
-    large_counts = small_counts.select("item_a", "item_b") \
-        .join(in_large_a, "item_a", "inner") \
-        .join(in_large_b, ["OrderID", "item_b"], "left_semi") \
-        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_large"))
-    seen_small = small_counts.join(large_counts, ["item_a", "item_b"], "left").select(
-        "item_a", "item_b",
-        (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("orders"))
-
-    large_frequent = large.groupBy("StockItemID").agg(F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") >= min_orders).select("StockItemID")
-    only_large = pairs_within(large.join(large_frequent, "StockItemID", "left_semi")) \
+    parts = kept.groupBy("OrderID").agg(F.ceil(F.count(F.lit(1)) / part_items).alias("_parts"))
+    dealt = kept.join(parts, "OrderID", "inner")
+    first = dealt.select("OrderID", F.pmod(F.xxhash64("StockItemID"), "_parts").alias("_part"),
+                         F.col("StockItemID").alias("item_a"))
+    second = dealt.select("OrderID", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"),
+                          F.col("StockItemID").alias("item_b"))
+    return first.join(second, ["OrderID", "_part"], "inner").filter(F.col("item_a") < F.col("item_b")) \
         .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")) \
-        .join(small_counts, ["item_a", "item_b"], "left_anti")
-    return seen_small.unionByName(only_large).filter(F.col("orders") >= min_orders) \
-        .select("item_a", "item_b", F.col("orders").cast("bigint").alias("orders"))
+        .filter(F.col("orders") >= min_orders)
 
 
 def head_office_rollup(customers: DataFrame, so_headers: DataFrame,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
+import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +32,18 @@ def movement_current_versions(spark: SparkSession, base: str,
     """Merge the movements into the stored current-movements table; return it.
 
     The table is kept by :class:`~stockflow.streaming.store.KeyedStore` at
-    ``store``, by default a folder under the shared checkpoint folder named
-    after the source, so merging the same rows again leaves it unchanged.
-    Without a shared folder the current versions are returned unstored.
+    ``store``; name a folder to go on with a table from earlier runs.  By
+    default a new one is made below the shared checkpoint folder.  Without a
+    shared folder nothing can be stored: a warning says so and the current
+    versions are returned as they are.
     """
     movements = Warehouse(spark, base).warehouse_stockitemtransactions
     if store is None:
         root = shared_dir(spark)
         if not root:
+            warnings.warn("spark.checkpoint.dir is not set, so the current movements are not stored", stacklevel=2)
             return M.current_versions(movements)
-        tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-        store = f"{root.rstrip('/')}/stockflow/current_movements-{tag}"
+        store = f"{root.rstrip('/')}/stockflow/current_movements-{uuid.uuid4().hex}"
     table = KeyedStore(spark, store, "StockItemTransactionID", "LastEditedWhen")
     table.merge(movements)
     return table.read()

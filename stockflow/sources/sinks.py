@@ -9,15 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, name: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Create or fully replace the managed table ``name`` with ``df``.
+    """Create or fully replace the table ``name`` with ``df``.
 
     Rerunning the same write leaves the same table: overwrite, never append.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").format(fmt).option("path", table_folder(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(qualified_name(df.sparkSession, name))
+    return spark.table(qualified_name(spark, name))
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where the table's files go: its usual folder below the database.
+
+    Naming the folder lets Spark overwrite files that an interrupted write or
+    a session with another catalog left there.
+    """
+    parts = [p.strip("`") for p in name.split(".")]
+    database = parts[-2] if len(parts) > 1 else spark.catalog.currentDatabase()
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{parts[-1].lower()}"
 
 
 def qualified_name(spark: SparkSession, name: str) -> str:
@@ -41,7 +53,7 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, fmt: str = "par
     """
     tag = uuid.uuid4().hex[:8]
     staging, previous = f"{name}__staging_{tag}", f"{name}__previous_{tag}"
-    df.write.mode("overwrite").format(fmt).saveAsTable(staging)
+    write_table(df, staging, fmt)
     existed = spark.catalog.tableExists(qualified_name(spark, name))
     if existed:
         spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")

@@ -146,3 +146,19 @@ def test_update_replaces_stored_table(spark, sf001):
     with pytest.raises(IT.DuplicatePatchKeyError):
         MD.update_stock_items(spark, "items_patch_test", bad)
     assert spark.table("items_patch_test").filter("StockItemID = 1").first().StockItemName == "NEW NAME"
+
+
+def test_tables_can_be_written_over_leftover_files(spark):
+    from stockflow.sources.sinks import table_folder, write_table
+    spark.range(3).write.parquet(table_folder(spark, "leftover_rows"))  # files that the catalog does not know
+    assert write_table(spark.range(5), "leftover_rows").count() == 5
+    assert write_table(spark.range(4), "leftover_rows").count() == 4
+
+
+def test_item_search_takes_letters_one_by_one(spark):
+    from stockflow.operators.ledger import find_stock_items
+    items = spark.createDataFrame([(1, "Maßkrug"), (2, "a\\b widget"), (3, "50^2 Mass")], "StockItemID long, StockItemName string")
+    def found(fragment):
+        return [r[0] for r in find_stock_items(items, items, fragment).collect()]
+    assert (found("MASS"), found("a\\b"), found("a\\"), found("0^2"), found("m_ß"), found(""), found(None)) == \
+        ([3], [2], [2], [3], [1], [1, 2, 3], [])

@@ -12,7 +12,6 @@ from tests.oracle import assert_matches, duck
 
 CASES = [
     ("movement_current_versions", MP.movement_current_versions, M.MOVEMENT_CURRENT_VERSIONS_SQL),
-    ("enriched_movements", MP.enriched_movements, M.ENRICHED_MOVEMENTS_SQL),
     ("movement_type_summary", MP.movement_type_summary, M.MOVEMENT_TYPE_SUMMARY_SQL),
     ("daily_item_movements", MP.daily_item_movements, M.DAILY_ITEM_MOVEMENTS_SQL),
     ("stock_history_by_day", MP.stock_history_by_day, M.STOCK_HISTORY_BY_DAY_SQL),
@@ -136,3 +135,22 @@ def test_stock_turnover_matches_a_day_by_day_walk(spark, request, scale):
         r = got[item]
         assert r.issued_units == issued.get(item, 0)
         assert abs(r.avg_on_hand - avg) < 1e-6
+
+
+def test_enriched_movements_look_up_every_name(spark, sf001):
+    con = duck(sf001)
+    names = {key: dict(con.sql(f"SELECT * FROM (SELECT {key}, {name} FROM {table})").fetchall()) for key, name, table in (
+        ("StockItemID", "StockItemName", "warehouse_stockitems"),
+        ("TransactionTypeID", "TransactionTypeName", "application_transactiontypes"),
+        ("CustomerID", "CustomerName", "sales_customers"), ("SupplierID", "SupplierName", "purchasing_suppliers"))}
+    rows = MP.enriched_movements(spark, sf001).collect()
+    assert len(rows) == con.sql("SELECT count(*) FROM warehouse_stockitemtransactions").fetchall()[0][0]
+    for row in rows:
+        for key, known in names.items():
+            assert row[key.replace("ID", "Name")] == known.get(row[key])
+
+
+def test_few_customers_are_counted_closely(spark):
+    # Made-up movements: 2,000 items with 15 customers each.
+    rows = spark.range(30000).selectExpr("id div 15 StockItemID", "id * 7919 CustomerID")
+    assert M.approx_distinct_customers_per_item(rows).where("abs(approx_customers - 15) > 0.75").count() == 0

@@ -64,12 +64,14 @@ def test_every_open_line_gets_a_prediction(spark, sf001):
     pred = PP.receipt_date_prediction(spark, sf001)
     assert pred.filter(F.col("predicted_receipt_date").isNull()
                        & F.col("ExpectedDeliveryDate").isNotNull()).count() == 0
+    assert pred.filter(F.col("predicted_receipt_date") <= F.lit(dt.date(2016, 5, 31))).count() == 0
 
 
-def test_clusters_assign_nearest_centre(spark, sf001):
+def test_every_ordered_item_has_a_cluster(spark, sf001):
     res = PP.item_demand_clusters(spark, sf001).collect()
     assert res and len({r.cluster for r in res}) <= 4
-    assert all(r.distance_to_centre >= 0 for r in res)
+    lines = Warehouse(spark, sf001).sales_orderlines
+    assert {r.StockItemID for r in res} == {r[0] for r in lines.select("StockItemID").distinct().collect() if r[0] is not None}
 
 
 def test_replenishment_keeps_position_above_reorder_level(spark):

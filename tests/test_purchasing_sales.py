@@ -64,8 +64,8 @@ def test_lead_quantiles_within_rank_error(spark, sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-@pytest.mark.parametrize("max_basket", [2, 3, 500])
-def test_basket_pairs_with_large_orders_match_brute_force(spark, max_basket):
+@pytest.mark.parametrize("part_items", [2, 3, 500])
+def test_basket_pairs_with_large_orders_match_brute_force(spark, part_items):
     # Made-up orders: one very large order, three medium ones that share
     # items with it, small ones, repeated lines and a null item.
     import itertools
@@ -78,7 +78,7 @@ def test_basket_pairs_with_large_orders_match_brute_force(spark, max_basket):
         rows += [(o, rng.randint(1, 12)) for _ in range(rng.randint(1, 4))]
     rows += [(5, 1), (5, 1), (6, None)]
     df = spark.createDataFrame(rows, "OrderID long, StockItemID long")
-    got = {tuple(r) for r in S.basket_item_pairs(df, 3, max_basket=max_basket).collect()}
+    got = {tuple(r) for r in S.basket_item_pairs(df, 3, part_items=part_items).collect()}
     baskets = {}
     for o, i in rows:
         if i is not None:
@@ -88,3 +88,11 @@ def test_basket_pairs_with_large_orders_match_brute_force(spark, max_basket):
         for a, b in itertools.combinations(sorted(items), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     assert got == {(a, b, n) for (a, b), n in counts.items() if n >= 3}
+
+
+def test_classes_use_the_exact_share(spark):
+    # Made-up revenue: the first two items hold 0.80000001 of it, just past the limit of class A.
+    rows = [(1, 1, "40000000.00"), (2, 1, "40000001.00"), (3, 1, "19999999.00")]
+    lines = spark.createDataFrame(rows, "StockItemID long, Quantity int, price string").selectExpr(
+        "StockItemID", "Quantity", "cast(price as decimal(18,2)) UnitPrice")
+    assert {r.StockItemID: r["class"] for r in S.abc_classification(lines).collect()} == {2: "A", 1: "B", 3: "C"}
