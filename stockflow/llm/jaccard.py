@@ -239,8 +239,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     return grouped.join(heads, "root", "left").select(
         "doc_id", "text_hash", "n_shingles",
         F.coalesce("head.doc_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("head.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("head.text_hash") == F.col("text_hash")),
-                   F.lit(True)).alias("first"))
+        F.when(F.col("root").isNull(), True).otherwise(
+            F.col("head.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("head.text_hash") == F.col("text_hash"))).alias("first"))
 
 
 def keep_first(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -339,9 +339,10 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def segmentations(encoded: DataFrame) -> DataFrame:
     """One row for each of the best segmentations: ``place`` from 0, ``score`` and full ``ids``; other columns stay."""
     others = [c for c in encoded.columns if c not in ("ids", "score", "alternatives")]
-    best = F.struct("score", F.expr("filter(alternatives.changes, c -> false)[0]").alias("changes"))
+    changes = encoded.schema["alternatives"].dataType.elementType["changes"].dataType
+    best = F.struct("score", F.lit(None).cast(changes).alias("changes"))
     ways = encoded.select(*others, "ids", F.posexplode(F.concat(F.array(best), "alternatives")).alias("place", "way"))
     # From the last change to the first, so that earlier places stay valid.
-    changed = F.aggregate(F.reverse(F.coalesce("way.changes", F.expr("slice(way.changes, 1, 0)"), F.array())), F.col("ids"), lambda ids, c: F.concat(
+    changed = F.aggregate(F.reverse("way.changes"), F.col("ids"), lambda ids, c: F.concat(
         F.slice(ids, F.lit(1), c["first"]), c["pieces"], F.slice(ids, c["first"] + c["old"] + 1, F.size(ids))))
     return ways.select(*others, "place", "way.score", F.when(F.col("place") == 0, F.col("ids")).otherwise(changed).alias("ids"))
