@@ -136,7 +136,10 @@ def training_order(placed: DataFrame) -> DataFrame:
 
 
 def mixture_report(placed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Per document the words that the mix takes from it, by the time of its first use."""
+    """Per document the words that the mix takes from it, by the time of its first use.
+
+    Documents that are left out come last, by id, so the sort can divide them too.
+    """
     return placed.select(
         doc_id, "size", "source_size", "target", (F.col("size") * F.size("positions")).cast("bigint").alias("taken"),
-        F.array_min("positions").alias("first_position")).orderBy(F.col("first_position").asc_nulls_last())
+        F.array_min("positions").alias("first_position")).orderBy(F.col("first_position").asc_nulls_last(), doc_id)
