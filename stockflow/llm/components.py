@@ -2,16 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.session import cut_lineage
 
+PORTION = 1_000_000  # links that a task ties together at once
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of the links ``a``-``b`` that are not the smallest of their component, and that smallest one."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = at[:len(a)], at[len(a):]
+    low = np.arange(len(nodes))
+    while (low[left] != low[right]).any():
+        least = np.minimum(low[left], low[right])
+        np.minimum.at(low, np.maximum(low[left], low[right]), least)
+        while (low[low] != low).any():
+            low = low[low]
+    tied = np.flatnonzero(low != np.arange(len(nodes)))
+    return nodes[tied], nodes[low[tied]]
+
+
+def _tied_in_tasks(edges: DataFrame) -> DataFrame:
+    """Fewer links with the same components: each task ties its nodes to the smallest they reach."""
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result() -> pa.RecordBatch:
+            found = smallest_reachable(*(np.concatenate([np.array(x.column(i)) for x in held]) for i in (0, 1)))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["node", "low"])
+
+        held, size = [], 0
+        for batch in batches:
+            held, size = [*held, batch], size + len(batch)
+            if size >= PORTION:
+                yield result()
+                held, size = [], 0
+        if size:
+            yield result()
+
+    return edges.mapInArrow(tie, "node BIGINT, low BIGINT")
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``root``, its smallest reachable node, for every linked node.
 
-    Two steps alternate until nothing changes: each node's larger neighbours
+    Node numbers are 64-bit integers.  Tasks first tie together what their own links connect.  Then two steps alternate until nothing changes: each node's larger neighbours
     are tied to its smallest one, then its smaller neighbours are.  No step
     gathers a node's neighbours, so a node with very many links is no burden;
     rounds grow with the logarithm of a component's longest path.  Nodes
@@ -19,7 +58,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-    edges = cut_lineage(edges.distinct())
+    edges = cut_lineage(_tied_in_tasks(edges).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
