@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-    edges = cut_lineage(_tied_in_tasks(edges).distinct())
+    edges = cut_lineage(_tied_in_tasks(edges.distinct()))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))

@@ -138,13 +138,15 @@ def _compare(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort(number, kind="stable")
     rows, number = rows[order], number[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, len(shared), 4096):
-        a, b = np.searchsorted(number, (start, start + 4096))
-        held = np.zeros((len(sets), min(4096, len(shared) - start)), np.float32)
+    for start in range(0, len(shared), 1024):
+        a, b = np.searchsorted(number, (start, start + 1024))
+        held = np.zeros((len(sets), min(1024, len(shared) - start)), np.float32)
         held[rows[a:b], number[a:b] - start] = 1
         common += held @ held.T
-    both = sizes[:, None] + sizes[None, :] - common
-    linked = 100 * common.astype(np.float64) >= percent * both
+    linked = np.empty(common.shape, bool)
+    for a in range(0, len(sets), 128):  # a few rows at a time, as these numbers take 8 bytes each
+        part = common[a:a + 128].astype(np.float64)
+        linked[a:a + 128] = 100 * part >= percent * (sizes[a:a + 128, None] + sizes[None, :] - part)
     waiting, out = np.ones(len(sets), bool), []
     while waiting.any():
         reached = [int(np.argmax(waiting))]
@@ -168,7 +170,7 @@ def _verified(members: DataFrame, words: int, percent: int) -> DataFrame:
         now, held = None, {}
         for batch in batches:
             found = []
-            for a, b in slices(batch.column(2)):
+            for a, b in slices(batch.column(2), 1 << 20):
                 part = batch.slice(a, b - a)
                 for place, node, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist(),
                                                  shingle_sets(part.column(2), words)):
