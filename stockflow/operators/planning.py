@@ -6,8 +6,8 @@
   learned from how late received lines of the same supplier and item were.
 * :func:`item_demand_clusters` - items grouped by the shape of their weekly
   demand with k-means.
-* :func:`replenishment_plan` - day-by-day purchase orders per item that keep
-  the projected inventory position at or above the reorder level.
+* :func:`replenishment_plan` - day-by-day purchase orders per item, placed a
+  lead time ahead, that keep projected stock at or above the reorder level.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,100 +211,63 @@ def item_demand_clusters(so_lines: DataFrame, so_headers: DataFrame, as_of=SNAPS
         dist.alias("distance_to_centre"))
 
 
-PLAN_SCHEMA = ("StockItemID long, order_date date, arrival_date date, order_outers long, "
-               "order_units long, position_before long, ReorderLevel int, TargetStockLevel int")
-PLAN_COLUMNS = ["StockItemID", "order_date", "arrival_date", "order_outers", "order_units",
-                "position_before", "ReorderLevel", "TargetStockLevel"]
-
-
-def _plan_bucket(pdf):
-    """Simulate every item of one bucket, all items in step, one day at a time.
-
-    Each item has exactly one row per horizon day, so the rows reshape into
-    an items-by-days matrix and each simulated day is a few vector
-    operations over all the bucket's items.
-    """
-    import numpy as np
-
-    if pdf.empty:
-        return pd.DataFrame(columns=PLAN_COLUMNS)
-    pdf = pdf.sort_values(["StockItemID", "day"], kind="mergesort")
-    days = np.sort(pdf["day"].unique())
-    n_days = len(days)
-    firsts = pdf.iloc[::n_days]
-    items = firsts["StockItemID"].to_numpy()
-    net = pdf["net"].to_numpy(dtype="int64").reshape(len(items), n_days)
-    reorder = firsts["ReorderLevel"].to_numpy(dtype="int64")
-    target = firsts["TargetStockLevel"].to_numpy(dtype="int64")
-    per = np.maximum(firsts["QuantityPerOuter"].to_numpy(dtype="int64"), 1)
-    lead = firsts["LeadTimeDays"].to_numpy(dtype="int64")
-    position = firsts["on_hand"].to_numpy(dtype="int64").copy()
-    out = []
-    for d in range(n_days):
-        position += net[:, d]
-        low = position < reorder
-        if low.any():
-            outers = np.maximum(-((position[low] - target[low]) // per[low]), 1)
-            day = pd.Timestamp(days[d]).date()
-            out.append(pd.DataFrame({
-                "StockItemID": items[low],
-                "order_date": day,
-                "arrival_date": [day + dt.timedelta(days=int(x)) for x in lead[low]],
-                "order_outers": outers,
-                "order_units": outers * per[low],
-                "position_before": position[low],
-                "ReorderLevel": reorder[low],
-                "TargetStockLevel": target[low],
-            }))
-            position[low] += outers * per[low]
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=PLAN_COLUMNS)
-
-
 def replenishment_plan(holdings: DataFrame, items: DataFrame, so_lines: DataFrame,
                        so_headers: DataFrame, po_lines: DataFrame, po_headers: DataFrame,
                        as_of=SNAPSHOT_DAY, horizon_days: int = 42) -> DataFrame:
     """Purchase orders to place, day by day, over the next ``horizon_days`` days.
 
-    Per item the inventory position (stock on hand, plus open and planned
-    purchases, minus open sales, all in units) is walked forward one day at a
-    time.  When it falls below the item's reorder level, an order of whole
-    outer packs that lifts it to the target level is placed that day; it
-    arrives after the item's lead time.  Open purchases already overdue, or
-    without a date, count from the first day.
-
-    Open lines are first summed per item and day, so each item's simulation
-    reads at most ``horizon_days`` rows whatever its order volume; the
-    simulation runs as a grouped pandas function over hash buckets of items,
-    stepping all items of a bucket through the days together.
+    An order placed today arrives after the item's lead time, so each day looks
+    at the stock projected for that arrival day: stock on hand, plus open and
+    planned purchases, minus demand.  If it is below the reorder level, whole
+    outer packs that lift it to the target level are ordered.  Demand of a day
+    is what is booked for it, or a seventh of the item's weekly forecast if that
+    is more.  Open purchases already overdue, or without a date, count from the
+    first day.  Stock can fall below the level only before the first order could
+    arrive.
+
+    ``position_before`` is the projected stock that led to the order.  Open
+    lines are summed per item and day first, so an item's walk reads one entry
+    per day, whatever its order volume.
     """
-    first_day = F.date_add(as_date(as_of), 1)
-    last_day = F.date_add(as_date(as_of), horizon_days)
-    demand = open_sales_lines(so_lines, so_headers, as_of).select(
-        "StockItemID", F.col("InventoryImpactDate").alias("day"),
-        F.col("Quantity").cast("long").alias("units"))
-    supply = open_purchase_lines(po_lines, po_headers).join(
+    def day_number(day):
+        return F.greatest(F.datediff(day, as_date(as_of)), F.lit(1))
+
+    booked = open_sales_lines(so_lines, so_headers, as_of).select(
+        "StockItemID", day_number("InventoryImpactDate").alias("day"),
+        F.col("Quantity").cast("double").alias("booked"), F.lit(0.0).alias("due"))
+    due = open_purchase_lines(po_lines, po_headers).join(
         items.select("StockItemID", "QuantityPerOuter"), "StockItemID", "inner").select(
-        "StockItemID",
-        F.greatest(F.coalesce("ExpectedDeliveryDate", first_day), first_day).alias("day"),
-        (F.col("Quantity").cast("long") * F.col("QuantityPerOuter")).alias("units"))
-    flows = demand.unionByName(supply).filter(F.col("day") <= last_day) \
-        .groupBy("StockItemID", "day").agg(F.sum("units").alias("net"))
-    params = holdings.select("StockItemID", "QuantityOnHand", "ReorderLevel", "TargetStockLevel") \
-        .join(items.select("StockItemID", "QuantityPerOuter", "LeadTimeDays"), "StockItemID", "inner")
-    days = params.select("StockItemID", F.explode(F.sequence(first_day, last_day)).alias("day"))
-    daily = days.join(flows, ["StockItemID", "day"], "left") \
-        .join(params, "StockItemID", "inner").select(
-            "StockItemID", "day", F.coalesce("net", F.lit(0)).cast("long").alias("net"),
-            F.col("QuantityOnHand").cast("long").alias("on_hand"), "ReorderLevel",
-            "TargetStockLevel", "QuantityPerOuter", "LeadTimeDays")
-    # Items are grouped into hash buckets; a bucket holds many items but each
-    # item only ``horizon_days`` rows, so no bucket grows with order volume.
-    buckets = max(spark_parallelism(daily), 1)
-    return daily.withColumn("_bucket", F.pmod(F.xxhash64("StockItemID"), F.lit(buckets))) \
-        .groupBy("_bucket").applyInPandas(lambda pdf: _plan_bucket(pdf.drop(columns="_bucket")),
-                                          PLAN_SCHEMA)
-
-
-def spark_parallelism(df: DataFrame) -> int:
-    """Shuffle partition count of the session, used to size bucketed groups."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        "StockItemID", F.coalesce(day_number("ExpectedDeliveryDate"), F.lit(1)).alias("day"),
+        F.lit(0.0).alias("booked"), (F.col("Quantity") * F.col("QuantityPerOuter")).cast("double").alias("due"))
+    flows = booked.unionByName(due).groupBy("StockItemID", "day").agg(F.sum("booked").alias("booked"), F.sum("due").alias("due")) \
+        .groupBy("StockItemID").agg(F.map_from_entries(F.collect_list(F.struct("day", F.struct("booked", "due")))).alias("_flows"))
+    weekly = demand_forecast(so_lines, so_headers, as_of, horizon_weeks=1).select("StockItemID", "forecast_units")
+    stock = holdings.select("StockItemID", "QuantityOnHand", "ReorderLevel", "TargetStockLevel") \
+        .join(items.select("StockItemID", F.greatest("QuantityPerOuter", F.lit(1)).alias("_per"),
+                           F.greatest("LeadTimeDays", F.lit(0)).alias("_lead")), "StockItemID", "inner") \
+        .join(flows, "StockItemID", "left").join(weekly, "StockItemID", "left") \
+        .withColumn("_daily", F.greatest(F.coalesce("forecast_units", F.lit(0.0)), F.lit(0.0)) / 7)
+
+    def change(day):
+        flow = F.try_element_at("_flows", day)
+        return F.coalesce(flow["due"], F.lit(0.0)) + F.least(F.coalesce(flow["booked"], F.lit(0.0)), -F.col("_daily"))
+
+    def walk(state, day):
+        projected = state["stock"] + change(F.col("_lead") + day)
+        short = F.coalesce(projected < F.col("ReorderLevel"), F.lit(False))
+        outers = F.greatest(F.ceil((F.col("TargetStockLevel") - projected) / F.col("_per")), F.lit(1).cast("long"))
+        order = F.struct(day.alias("day"), outers.alias("outers"), F.floor(projected).alias("position"))
+        return F.struct(F.when(short, projected + outers * F.col("_per")).otherwise(projected).alias("stock"),
+                        F.when(short, F.concat(state["orders"], F.array(order))).otherwise(state["orders"]).alias("orders"))
+
+    days = F.sequence(F.lit(1), F.lit(horizon_days))
+    before = F.aggregate(F.slice(F.sequence(F.lit(0), F.col("_lead")), F.lit(2), F.col("_lead")),
+                         F.col("QuantityOnHand").cast("double"), lambda total, day: total + change(day))
+    none = F.array().cast("array<struct<day:int,outers:bigint,position:bigint>>")
+    orders = F.aggregate(days, F.struct(F.col("_before").alias("stock"), none.alias("orders")), walk, lambda state: state["orders"])
+    placed = stock.withColumn("_before", before).select("*", F.explode(orders).alias("o"))
+    ordered = F.date_add(as_date(as_of), F.col("o.day"))
+    return placed.select(
+        "StockItemID", ordered.alias("order_date"), F.date_add(ordered, F.col("_lead")).alias("arrival_date"),
+        F.col("o.outers").alias("order_outers"), (F.col("o.outers") * F.col("_per")).alias("order_units"),
+        F.col("o.position").alias("position_before"), "ReorderLevel", "TargetStockLevel")

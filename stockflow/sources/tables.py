@@ -1,10 +1,16 @@
-"""Reading the warehouse tables from a folder of Parquet files."""
+"""Reading the warehouse tables from a folder of Parquet files or a loaded CSV export."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from stockflow.functions.parsing import MISSING_TEXT, missing_to_null
+
+CATALOG = "catalog:"  # before the name of a database that holds a loaded export
 
 # The tables of the wholesaler export, by the name each one loads under.
 WAREHOUSE_TABLES = (
@@ -83,12 +89,27 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def typed(table: DataFrame, schema: str) -> DataFrame:
+    """An export table loaded as text, with the columns and types of ``schema``.
+
+    Missing values become null; other text stays as written.  Text that does
+    not fit its column's type fails the query, as a wrong file would.
+    """
+    return table.select(*[
+        (F.nullif(F.col(f.name), F.lit(MISSING_TEXT)) if isinstance(f.dataType, StringType)
+         else missing_to_null(f.name).cast(f.dataType)).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table, read lazily; filters and projections reach the scan.
 
-    Export tables are read with their declared schema; any other table's
-    schema is inferred from its files.
+    ``base`` is a folder of Parquet files, or ``catalog:`` and the name of a
+    database into which a CSV export was loaded.  Export tables are read with
+    their declared schema; any other table's schema is inferred from its files.
     """
+    if base.startswith(CATALOG):
+        table = spark.table(f"`{base[len(CATALOG):]}`.`{name}`")
+        return typed(table, WAREHOUSE_SCHEMAS[name]) if name in WAREHOUSE_SCHEMAS else table
     reader = spark.read
     if name in WAREHOUSE_SCHEMAS:
         reader = reader.schema(WAREHOUSE_SCHEMAS[name])

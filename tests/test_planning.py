@@ -80,21 +80,38 @@ def test_replenishment_keeps_position_above_reorder_level(spark):
     holdings = spark.createDataFrame([(1, 100, 50, 120)],
                                      "StockItemID long, QuantityOnHand int, ReorderLevel int, TargetStockLevel int")
     items = spark.createDataFrame([(1, 10, 3)], "StockItemID long, QuantityPerOuter int, LeadTimeDays int")
-    so = spark.createDataFrame([(1, "02/06/2016"), (2, "04/06/2016"), (3, "06/06/2016")],
-                               "OrderID long, ExpectedDeliveryDate string")
-    sl = spark.createDataFrame([(1, 1, 1, 30, "NULL"), (2, 2, 1, 30, "NULL"), (3, 3, 1, 30, "NULL")],
-                               "OrderLineID long, OrderID long, StockItemID long, Quantity int, PickingCompletedWhen string")
+    so = spark.createDataFrame([(1, "31/05/2016", "02/06/2016"), (2, "31/05/2016", "04/06/2016"), (3, "31/05/2016", "06/06/2016")],
+                               "OrderID long, OrderDate string, ExpectedDeliveryDate string")
+    sl = spark.createDataFrame([(i, i, 1, 30, 1, "NULL") for i in (1, 2, 3)],
+                               "OrderLineID long, OrderID long, StockItemID long, Quantity int, UnitPrice int, PickingCompletedWhen string")
     po = spark.createDataFrame([(9, dt.date(2016, 6, 3))], "PurchaseOrderID long, ExpectedDeliveryDate date")
     pl = spark.createDataFrame([(1, 9, 1, 1, "NULL")],
                                "PurchaseOrderLineID long, PurchaseOrderID long, StockItemID long, OrderedOuters int, LastReceiptDate string")
     plan = PL.replenishment_plan(holdings, items, sl, so, pl, po, horizon_days=10).collect()
-    # Day 2: 70; day 3: 80; day 4: 50; day 6: 20 -> order 10 packs.
+    # Day 2: 70; day 3: 80; day 4: 50; day 6: 20 -> order 10 packs three days before.
     assert [(r.order_date, r.order_outers, r.position_before) for r in plan] == \
-        [(dt.date(2016, 6, 6), 10, 20)]
-    assert plan[0].arrival_date == dt.date(2016, 6, 9)
-
-
-def test_plan_runs_on_tables(spark, sf001):
-    plan = PP.replenishment_plan(spark, sf001)
-    assert plan.filter(F.col("order_outers") < 1).count() == 0
-    assert plan.filter(F.col("position_before") >= F.col("ReorderLevel")).count() == 0
+        [(dt.date(2016, 6, 3), 10, 20)]
+    assert plan[0].arrival_date == dt.date(2016, 6, 6)
+
+
+def test_plan_leaves_no_avoidable_shortage(spark, sf001):
+    w, start, horizon = Warehouse(spark, sf001), PL.SNAPSHOT_DAY, 42
+    plan = PP.replenishment_plan(spark, sf001, horizon_days=horizon).collect()
+    assert plan and all(r.order_outers >= 1 and r.position_before < r.ReorderLevel for r in plan)
+    packs = {r.StockItemID: r for r in w.warehouse_stockitems.collect()}
+    flows = {}
+    for r in PL.open_sales_lines(w.sales_orderlines, w.sales_orders).collect():
+        flows.setdefault((r.StockItemID, (r.InventoryImpactDate - start).days), [0, 0])[0] += r.Quantity
+    for r in PL.open_purchase_lines(w.purchasing_purchaseorderlines, w.purchasing_purchaseorders).collect():
+        day = max((r.ExpectedDeliveryDate - start).days, 1) if r.ExpectedDeliveryDate else 1
+        if r.StockItemID in packs:
+            flows.setdefault((r.StockItemID, day), [0, 0])[1] += r.Quantity * packs[r.StockItemID].QuantityPerOuter
+    for r in plan:
+        flows.setdefault((r.StockItemID, (r.arrival_date - start).days), [0, 0])[1] += r.order_units
+    weekly = {r.StockItemID: r.forecast_units for r in PP.demand_forecast(spark, sf001, 1).collect()}
+    for r in w.warehouse_stockitemholdings.join(w.warehouse_stockitems.select("StockItemID"), "StockItemID").collect():
+        stock, lead = r.QuantityOnHand, packs[r.StockItemID].LeadTimeDays
+        for day in range(1, lead + horizon + 1):
+            booked, due = flows.get((r.StockItemID, day), (0, 0))
+            stock += due + min(booked, -max(weekly.get(r.StockItemID, 0), 0) / 7)
+            assert day <= lead or stock >= r.ReorderLevel - 1e-6
