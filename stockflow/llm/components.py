@@ -50,9 +50,8 @@ def _tied_in_tasks(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``root``, its smallest reachable node, for every linked node.
 
-    Node numbers are 64-bit integers.  Tasks first tie together what their own
-    links connect, as they come and again dealt by node, so few links are left
-    of a large group.  Then two steps alternate until nothing changes: each
+    Node numbers are 64-bit integers.  Links are first dealt by node and each
+    task ties together what its own connect, so few are left of a large group.  Then two steps alternate until nothing changes: each
     node's larger neighbours are tied to its smallest one, then its smaller
     neighbours are.  No step gathers a node's neighbours, so a node with very
     many links is no burden; rounds grow with the logarithm of a component's
@@ -60,7 +59,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-    edges = cut_lineage(_tied_in_tasks(_tied_in_tasks(edges).repartition("node")))
+    edges = cut_lineage(_tied_in_tasks(edges.distinct().repartition("node")))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
