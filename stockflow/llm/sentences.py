@@ -7,9 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stockflow.llm.spans import identified, merged, remove_spans
+from stockflow.llm.spans import identified, remove_spans, repeated_runs
 from stockflow.llm.words import range_hashes, slices, text_bytes, word_hashes, word_spans
 
 SENTENCES = 2
@@ -73,11 +72,7 @@ def repeated_sentences(docs: DataFrame, sentences: int = SENTENCES, words: int =
                      pa.array(end.astype(np.int32)), pa.array(run.view(np.int64))], names=["doc_id", "text_hash", "start", "end", "run"])
 
     runs = identified(docs, doc_id, text).mapInArrow(hashed, "doc_id BIGINT, text_hash BIGINT, start INT, end INT, run BIGINT")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "start")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last") \
-        .select("run", "first")
-    later = runs.join(firsts, "run").where(place > F.col("first"))
-    return merged(later.select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("earlier_doc_id")))
+    return repeated_runs(runs)
 
 
 def drop_repeated_sentences(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS,

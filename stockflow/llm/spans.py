@@ -35,6 +35,18 @@ def merged(spans: DataFrame) -> DataFrame:
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("earlier_doc_id").alias("earlier_doc_id")).drop("range")
 
 
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """Ranges whose hash ``run`` also belongs to an earlier range, joined; ``earlier_doc_id`` has the first one.
+
+    Earlier means a smaller id (null last), then an earlier place.
+    """
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "start")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last") \
+        .select("run", "first")
+    later = runs.join(firsts, "run").where(place > F.col("first"))
+    return merged(later.select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("earlier_doc_id")))
+
+
 def _without(text: str | None, starts: list[int] | None, ends: list[int] | None) -> str | None:
     if text is None or not starts:
         return text

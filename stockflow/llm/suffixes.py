@@ -3,10 +3,11 @@
 A full suffix array sorts the text from every word on.  Here only some places
 keep their suffix: the smallest hash of a few words among all those of any
 ``words`` words in a row.  The choice depends on the words alone, so two copies of
-a long enough passage keep the same places.  After sorting, a place stands next
-to those that go on alike; it is compared with the nearest earlier occurrence on
-either side, forwards and backwards.  Each portion of the sorted places is also
-sorted by what comes before them, and compared with neighbours in that order.
+a long enough passage keep the same places.  Places with the same few words are
+sorted twice, by the words ahead and by the words behind, each time over the whole
+table.  No other place has more words in common with one, on that side, than its
+neighbours there.  So the two numbers bound the passages that can be repeated
+around a place, and only those are looked up, whole, by their hash.
 """
 
 from __future__ import annotations
@@ -15,18 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.spans import identified, merged, remove_spans, same_document
-from stockflow.llm.words import runs_of, slices, text_bytes, word_hashes, word_spans
+from stockflow.llm.spans import identified, remove_spans, repeated_runs, same_document
+from stockflow.llm.words import range_hashes, runs_of, slices, text_bytes, word_hashes, word_spans
 from stockflow.session import cut_lineage
 
 WORDS = 50   # shortest passage that counts
 GRAM = 8     # words that a kept place is chosen by
-SUFFIX = "doc_id BIGINT, text_hash BIGINT, at INT, gram BIGINT, ahead BINARY, behind BINARY"
-FOUND = "start INT, end INT, earlier_doc_id BIGINT"
+SUFFIX = "doc_id BIGINT, text_hash BIGINT, at INT, back BOOLEAN, gram BIGINT, context BINARY"
 
 
 def kept_places(hashes: np.ndarray, counts: np.ndarray, words: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,109 +58,109 @@ def _places(docs: DataFrame, words: int, gram: int) -> DataFrame:
     return docs.mapInArrow(places, "doc_id BIGINT, text_hash BIGINT, at INT, gram BIGINT")
 
 
+def _listed(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Row and value of everything in a column of lists."""
+    return np.repeat(np.arange(len(column)), np.array(column.value_lengths())), column.flatten()
+
+
 def _with_context(docs: DataFrame, words: int, gram: int) -> DataFrame:
-    """For each place in ``places``, four bytes for each word ahead and behind."""
+    """Two rows for each place in ``places``: one with the words ahead, one (``back``) with those behind.
+
+    One byte stands for a word.  Different words may share it, and a context may
+    run on into the next text; both can only make places look more alike.
+    """
+    width = words - gram
+
     def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], 1 << 20):
-                part, out = batch.slice(a, b - a), []
+                part = batch.slice(a, b - a)
                 data, bounds = text_bytes(part["text"])
                 begin, end, counts = word_spans(data, bounds)
-                hashes, offset = word_hashes(data, begin, end), 0
-                for doc, text, n, places in zip(part["doc_id"].to_pylist(), part["text_hash"].to_pylist(), counts.tolist(), part["places"].to_pylist()):
-                    own = hashes[offset:offset + n]
-                    grams, codes = runs_of(own, gram).view(np.int64), (own >> np.uint64(32)).astype(">u4")
-                    back = codes[::-1]
-                    out += [(doc, text, at, int(grams[at]), codes[at:at + words].tobytes(), back[n - at:n - at + words - gram].tobytes())
-                            for at in set(places)]
-                    offset += n
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], t) for i, t in enumerate(types)],
-                                                 names=["doc_id", "text_hash", "at", "gram", "ahead", "behind"])
+                hashes = word_hashes(data, begin, end)
+                row, at = _listed(part["places"])
+                word = np.array(at) + (np.cumsum(counts) - counts)[row]
+                none = np.zeros(width, np.uint8)
+                around = np.lib.stride_tricks.sliding_window_view(
+                    np.concatenate([none, (hashes >> np.uint64(56)).astype(np.uint8), none]), width)
+                key = pa.array(runs_of(hashes, gram).view(np.int64)[word])
+                for back, codes in ((False, around[word + width + gram]), (True, around[word][:, ::-1])):
+                    ends = np.arange(len(word) + 1, dtype=np.int32) * width
+                    codes = pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends), pa.py_buffer(codes.tobytes())])
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)), at,
+                         pa.array(np.full(len(word), back)), key, codes],
+                        names=["doc_id", "text_hash", "at", "back", "gram", "context"])
 
     return docs.mapInArrow(context, SUFFIX)
 
 
-def _alike(column: pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """How many words the contexts of rows ``a`` and ``b`` have in common from their start."""
-    data = np.frombuffer(b"".join(x.ljust(4 * width, b"\0") for x in column.to_pylist()), np.uint32).reshape(-1, width)
-    sizes = np.array([len(x) // 4 for x in column.to_pylist()])
-    differ = np.concatenate([data[a] != data[b], np.ones((len(a), 1), bool)], axis=1)
-    return np.minimum(differ.argmax(axis=1), np.minimum(sizes[a], sizes[b]))
-
-
-def _nearest_earlier(gram: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row and the nearest row before or after it that has its gram and a smaller rank."""
-    late, early = [], []
-    for order in (range(len(rank)), range(len(rank) - 1, -1, -1)):
-        stack, now, ranks, grams = [], None, rank.tolist(), gram.tolist()
-        for i in order:
-            if grams[i] != now:
-                stack, now = [], grams[i]
-            while stack and ranks[stack[-1]] >= ranks[i]:
-                stack.pop()
-            if stack:
-                late.append(i)
-                early.append(stack[-1])
-            stack.append(i)
-    return np.array(late, np.int64), np.array(early, np.int64)
-
-
-def _matches(sorted_suffixes: DataFrame, words: int, gram: int) -> DataFrame:
-    """Passages of sorted suffixes that an earlier one holds too.
-
-    Rows are handled in portions.  Of a group of equal grams that goes on, its
-    earliest and its last row stand in for the others in the next portion.  Such
-    rows of a partition's first and last group also come back whole, with a null
-    ``start``, to be compared across partitions.
+def _alike(sorted_places: DataFrame) -> DataFrame:
+    """``common``: how many words of its context a place shares with a neighbour.
+
+    Places that share none are left out, others may come twice.  The last row of
+    a batch is compared again with the next batch.  The first and last row of a
+    partition also come back with their context and a null ``common``, to be
+    compared across partitions.
     """
-    def ranks(rows: pa.Table) -> np.ndarray:
-        doc = rows["doc_id"].combine_chunks()
-        keys = (np.array(rows["at"]), np.array(rows["text_hash"]), np.array(doc.fill_null(0)), np.array(doc.is_null()))
-        order = np.lexsort(keys)
-        new = np.zeros(len(order), np.int64)
-        for key in keys:
-            new[1:] |= key[order][1:] != key[order][:-1]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.cumsum(new)
-        return rank
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(rows: pa.Table, start=None, end=None, earlier=None) -> pa.RecordBatch:
-            spans = [pa.nulls(len(rows), t) if x is None else pa.array(x, t)
-                     for x, t in ((start, pa.int32()), (end, pa.int32()), (earlier, pa.int64()))]
-            if start is not None:  # the contexts have done their work
-                rows = rows.set_column(4, "ahead", pa.nulls(len(rows), pa.binary())).set_column(5, "behind", pa.nulls(len(rows), pa.binary()))
-            columns = [c.combine_chunks() if c.num_chunks != 1 else c.chunk(0) for c in rows.columns]
-            return pa.RecordBatch.from_arrays([*columns, *spans], names=[*rows.column_names, "start", "end", "earlier_doc_id"])
-
-        carried, opening, first = None, None, None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(rows: pa.Table, common: np.ndarray | None = None) -> pa.RecordBatch:
+            if common is not None:  # the contexts have done their work
+                rows = rows.set_column(5, "context", pa.nulls(len(rows), pa.binary()))
+            rows = rows.append_column("common", pa.nulls(len(rows), pa.int32()) if common is None else pa.array(common, pa.int32()))
+            return rows.combine_chunks().to_batches()[0]
+
+        last = None
         for batch in batches:
             if not len(batch):
                 continue
             rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([carried, rows]).combine_chunks() if carried is not None else rows
-            keys, rank = np.array(rows["gram"]), ranks(rows)
-            # Long common passages lie mostly ahead of a place or mostly behind it.
-            pairs = [_nearest_earlier(keys, rank)]
-            back = np.array(pc.sort_indices(rows.select(["gram", "behind"]), [("gram", "ascending"), ("behind", "ascending")])).astype(np.int64)
-            pairs.append(tuple(back[x] for x in _nearest_earlier(keys[back], rank[back])))
-            late, early = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            if len(late):
-                ahead = _alike(rows["ahead"].chunk(0), late, early, words)
-                behind = _alike(rows["behind"].chunk(0), late, early, words - gram)
-                long = ahead + behind >= words
-                late, early, ahead, behind = late[long], early[long], ahead[long], behind[long]
-                at = np.array(rows["at"])[late]
-                yield result(rows.take(late), at - behind, at + ahead, rows["doc_id"].take(early).combine_chunks())
-            first = keys[0] if first is None else first
-            if keys[0] == first:
-                opening = rows.take([int(np.argmin(np.where(keys == first, rank, len(rank))))])
-            carried = rows.take([int(np.argmin(np.where(keys == keys[-1], rank, len(rank)))), len(rows) - 1])
-        if carried is not None:
-            yield result(pa.concat_tables([opening, carried]))
-
-    return sorted_suffixes.mapInArrow(match, f"{SUFFIX}, {FOUND}")
+            if last is None:
+                yield result(rows.slice(0, 1))
+            else:
+                rows = pa.concat_tables([last, rows])
+            codes = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), -1)
+            back, gram = np.array(rows["back"]), np.array(rows["gram"])
+            differ = np.concatenate([codes[1:] != codes[:-1], np.ones((len(rows) - 1, 1), bool)], axis=1)
+            same = np.where((gram[1:] == gram[:-1]) & (back[1:] == back[:-1]), differ.argmax(axis=1), 0)
+            common = np.maximum(np.append(same, 0), np.append(0, same))
+            if common.any():
+                yield result(rows.filter(pa.array(common > 0)), common[common > 0])
+            last = rows.slice(len(rows) - 1)
+        if last is not None:
+            yield result(last)
+
+    return sorted_places.mapInArrow(compare, f"{SUFFIX}, common INT")
+
+
+def _windows(docs: DataFrame, words: int, gram: int) -> DataFrame:
+    """Every range of ``words`` words that the neighbours in ``alike`` leave possible, with its hash as ``run``."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                part = batch.slice(a, b - a)
+                data, bounds = text_bytes(part["text"])
+                begin, end, counts = word_spans(data, bounds)
+                hashes, ends = word_hashes(data, begin, end), np.cumsum(counts)
+                row, alike = _listed(part["alike"])
+                at, back, common = (np.array(alike.field(i)) for i in range(3))
+                at = at + (ends - counts)[row]
+                ahead, behind = np.full(len(hashes), gram), np.zeros(len(hashes), np.int64)
+                np.maximum.at(ahead, at[~back], common[~back] + gram)
+                np.maximum.at(behind, at[back], common[back])
+                first = np.maximum(at - behind[at], (ends - counts)[row])
+                stop = np.minimum(at + ahead[at], ends[row]) - words + 1
+                opened = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(opened, first[first < stop], 1)
+                np.add.at(opened, stop[first < stop], -1)
+                start = np.flatnonzero(np.cumsum(opened))
+                row = np.searchsorted(ends, start, side="right")
+                own = (start - (ends - counts)[row]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)), pa.array(own), pa.array(own + np.int32(words)),
+                     pa.array(range_hashes(hashes, start, start + words).view(np.int64))], names=["doc_id", "text_hash", "start", "end", "run"])
+
+    return docs.mapInArrow(windows, "doc_id BIGINT, text_hash BIGINT, start INT, end INT, run BIGINT")
 
 
 def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,
@@ -178,13 +177,16 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,
     source = identified(docs, doc_id, text)
     places = cut_lineage(_places(source, words, gram))
     repeated = places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    wanted = places.join(repeated, "gram").groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("places"))
+    wanted = places.join(repeated, "gram").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
     held = source.join(wanted, same_document(source, wanted)).select(source["doc_id"], source["text_hash"], "text", "places")
-    order = ["gram", "ahead", "doc_id", "text_hash", "at"]
-    found = cut_lineage(_matches(_with_context(held, words, gram).orderBy(*order), words, gram))
-    edges = found.where("start is null").select("doc_id", "text_hash", "at", "gram", "ahead", "behind")
-    across = _matches(edges.coalesce(1).sortWithinPartitions(*order), words, gram)  # three rows from each partition at most
-    return merged(found.unionByName(across).where("start is not null").select("doc_id", "text_hash", "start", "end", "earlier_doc_id"))
+    order = ["back", "gram", "context", "doc_id", "text_hash", "at"]
+    found = cut_lineage(_alike(_with_context(held, words, gram).orderBy(*order)))
+    edges = found.where("common is null").drop("common")
+    across = _alike(edges.coalesce(1).sortWithinPartitions(*order))  # two rows from each partition at most
+    alike = found.unionByName(across).where("common is not null") \
+        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("at", "back", "common")).alias("alike"))
+    open_docs = source.join(alike, same_document(source, alike)).select(source["doc_id"], source["text_hash"], "text", "alike")
+    return repeated_runs(_windows(open_docs, words, gram))
 
 
 def drop_repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,

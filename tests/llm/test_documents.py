@@ -86,6 +86,19 @@ def test_passages_equal_all_windows(docs, rows):
     assert " ".join(prose(2, 70)) not in left[31] and left[31].startswith(" ".join(prose(51, 80)))
 
 
+def test_passages_that_end_in_a_common_line(spark):
+    # Made-up texts: each passage stands in two of them and ends in a line that all share.
+    line, size = prose(5, 20), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    texts = [(i, " ".join(prose(1000 + i, 30) + prose(i % 150, 35) + line + prose(2000 + i, 30))) for i in range(300)]
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")
+    try:
+        found = suffixes.repeated_passages(spark.createDataFrame(texts, "doc_id INT, text STRING")).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.doc_id, r.start, r.end, r.earlier_doc_id) for r in found) == [(i, 30, 85, i - 150) for i in range(150, 300)]
+
+
 def test_sentences_find_the_shared_passage(docs):
     found = {r.doc_id: r for r in sentences.repeated_sentences(docs).collect() if r.doc_id in range(30, 41)}
     assert found.keys() == {31, 32, 33} and all(r.earlier_doc_id == 30 for r in found.values())
