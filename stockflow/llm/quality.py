@@ -21,14 +21,14 @@ from stockflow.llm.words import mix, runs_of, slices, text_bytes, word_hashes, w
 
 # (bytes up to, smallest ratio, largest ratio) of acceptable text at level 3.
 BANDS = (
-    (250, 0.50, 2.15),
-    (500, 0.95, 2.10),
-    (1000, 1.10, 2.12),
-    (2000, 1.20, 2.27),
-    (4000, 1.25, 2.33),
-    (8000, 1.30, 2.43),
-    (16000, 1.30, 2.52),
-    (float("inf"), 1.30, 2.65),
+    (250, 1.10, 2.15),
+    (500, 1.27, 2.10),
+    (1000, 1.33, 2.12),
+    (2000, 1.58, 2.27),
+    (4000, 1.73, 2.33),
+    (8000, 1.75, 2.43),
+    (16000, 1.75, 2.52),
+    (float("inf"), 1.75, 2.65),
 )
 CHUNK = 4096
 CHUNK_SLACK = 1.10  # a chunk may lie this factor outside its band
@@ -83,21 +83,27 @@ def band(size: int, bands: Sequence[tuple[float, float, float]]) -> tuple[float,
     return next((low, high) for upto, low, high in bands if size <= upto)
 
 
+def _chunk_ratios(data: bytes, packer: zstandard.ZstdCompressor, chunk: int) -> list[float]:
+    """Ratios of the chunks of a text that is longer than one; they cover all of it."""
+    starts = [*range(0, len(data) - chunk, chunk), len(data) - chunk] if len(data) > chunk else []
+    return [chunk / len(packer.compress(data[i:i + chunk])) for i in starts]
+
+
 def compression(data: bytes, packer: zstandard.ZstdCompressor,
                 bands: Sequence[tuple[float, float, float]] = BANDS,
                 chunk: int = CHUNK, slack: float = CHUNK_SLACK) -> tuple[float, float, float, bool]:
     """Ratio of the whole, largest and smallest ratio of its chunks, and whether all lie in their bands.
 
-    Only full chunks are judged apart; a document shorter than two chunks has none.
+    The last chunk ends where the text does, so it may overlap the one before.  A
+    text that is no longer than a chunk is judged as a whole only.
     """
     if not data:
         return 0.0, 0.0, 0.0, False
     whole = len(data) / len(packer.compress(data))
     low, high = band(len(data), bands)
-    parts = [chunk / len(packer.compress(data[i:i + chunk]))
-             for i in range(0, len(data) - chunk + 1, chunk)] if len(data) >= 2 * chunk else [whole]
+    parts = _chunk_ratios(data, packer, chunk) or [whole]
     good = low <= whole <= high
-    if len(data) >= 2 * chunk:
+    if len(data) > chunk:
         low, high = band(chunk, bands)
         good = good and min(parts) >= low / slack and max(parts) <= high * slack
     return whole, max(parts), min(parts), good

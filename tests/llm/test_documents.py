@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import itertools
 import os
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,24 @@ def test_quality_rules(docs, spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def longer_texts(folder):
+    """The given documents of 3,000 to 8,000 bytes."""
+    return [t for t in pq.read_table(f"{folder}/documents.parquet")["text"].to_pylist() if t and 3000 < len(t.encode()) < 8000]
+
+
+def test_incompressible_text_is_poor(spark, sf001):
+    # Made-up keys: random bytes written in base64, alone and behind good text.
+    rng = random.Random(9)
+
+    def keys(n):
+        return " ".join(base64.b64encode(rng.randbytes(9)).decode() for _ in range(n // 13 + 1))[:n]
+    texts = longer_texts(sf001)
+    good = {r.text for r in quality.keep_good(spark.createDataFrame([(t,) for t in texts], "text STRING")).collect()}
+    assert len(good) > len(texts) / 2
+    made = [(keys(n),) for n in (700, 1500, 3000, 6000, 40000)] + [(t + " " + keys(3800),) for t in sorted(good)[:20]]
+    assert quality.keep_good(spark.createDataFrame(made, "text STRING")).count() == 0
+
+
 def test_mix_meets_its_targets(docs):
     placed = mixing.assign_positions(docs)
     got = mixing.mixture_report(placed).collect()
