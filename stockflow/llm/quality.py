@@ -3,9 +3,9 @@
 Natural prose compresses by a factor that depends little on its subject and a
 lot on its length.  Text that repeats itself compresses far better, and random
 characters (keys, encoded binaries) hardly at all.  Each document is
-compressed as a whole and again in fixed chunks; a ratio outside the band for
-that many bytes rejects the document, so a long document cannot hide a
-repetitive or random part.
+compressed as a whole and again in fixed chunks and larger blocks; a ratio outside
+the band for that many bytes rejects the document, so a long document cannot hide
+a repetitive or random part, and length alone never rejects one.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ BANDS = (
     (4000, 1.73, 2.33),
     (8000, 1.75, 2.43),
     (16000, 1.75, 2.52),
-    (float("inf"), 1.75, 2.65),
+    (32000, 1.75, 2.65),
+    (128000, 1.75, 2.80),
+    (512000, 1.75, 2.95),
+    (float("inf"), 1.75, 3.20),  # the packer looks back 2 MB, so clean text levels off below 3
 )
 CHUNK = 4096
 CHUNK_SLACK = 1.10  # a chunk may lie this factor outside its band
+BLOCK = 16384       # longer texts are also judged by blocks, within the band of that size
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -106,6 +110,9 @@ def compression(data: bytes, packer: zstandard.ZstdCompressor,
     if len(data) > chunk:
         low, high = band(chunk, bands)
         good = good and min(parts) >= low / slack and max(parts) <= high * slack
+    if good and len(data) > BLOCK:
+        low, high = band(BLOCK, bands)
+        good = all(low <= ratio <= high for ratio in _chunk_ratios(data, packer, BLOCK))
     return whole, max(parts), min(parts), good
 
 

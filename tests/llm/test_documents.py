@@ -135,6 +135,16 @@ def test_incompressible_text_is_poor(spark, sf001):
     assert quality.keep_good(spark.createDataFrame(made, "text STRING")).count() == 0
 
 
+def test_length_alone_rejects_no_text(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
+    texts = [r.text for r in docs.where("lang = 'de' and quality = 1").dropDuplicates(["text"]).orderBy("doc_id").collect()]
+    long = "\n".join(texts).encode()
+    made = [(n, long[:n].decode("utf-8", "ignore")) for n in (20000, 100000, 300000, 600000, 1200000)]
+    made.append((0, made[0][1] * 10))  # repeats itself, but not within a block
+    got = {r.n: r for r in quality.quality_statistics(spark.createDataFrame(made, "n INT, text STRING"), keep=("n",)).collect()}
+    assert all(got[n].kept == (n > 0) for n in got), got
+
+
 def test_mix_meets_its_targets(docs):
     placed = mixing.assign_positions(docs)
     got = mixing.mixture_report(placed).collect()
