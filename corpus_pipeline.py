@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import jaccard, mixing, pieces, quality, suffixes
@@ -38,9 +38,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return mixing.training_order(mixing.assign_positions(docs)).select(*docs.columns)
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """Add ``position``: the place of each row of a table that Spark wrote in order.
+
+    Spark numbers the files it writes, but reads them again in another order.
+    """
+    name = F.col("_metadata.file_name")
+    number = [F.regexp_extract(name, pattern, 1).try_cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    files = docs.groupBy(name.alias("file"), number[0].alias("part"), number[1].alias("piece")).count()
+    earlier = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))  # one row for each file
+    placed = docs.select("*", name.alias("file"), F.col("_metadata.row_index").alias("row_index"))
+    return placed.join(F.broadcast(files), "file").withColumn("position", F.col("before") + F.col("row_index")) \
+        .select(*docs.columns, "position")
+
+
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Piece numbers of each document."""
-    return pieces.encode_texts(docs, pieces.load_vocabulary(), keep=("doc_id", "source")).drop("alternatives")
+    """Piece numbers of each document and its ``position`` in training order, from 0 on."""
+    return pieces.encode_texts(in_file_order(docs), pieces.load_vocabulary(), keep=("doc_id", "source", "position")).drop("alternatives")
 
 
 STAGES = [
