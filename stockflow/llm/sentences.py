@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockflow.llm.spans import identified, remove_spans, repeated_runs
+from stockflow.llm.suffixes import kept_places
 from stockflow.llm.words import range_hashes, slices, text_bytes, word_hashes, word_spans
 
 SENTENCES = 2
 WORDS = 30   # short sentences make longer runs, as few words are soon repeated by chance
+GRAM = 4     # words that decide where a long sentence is cut
 _ENDS = np.zeros(256, bool)
 _ENDS[np.frombuffer(b".!?", np.uint8)] = True
 _CLOSES = np.zeros(256, bool)
@@ -20,12 +22,14 @@ _CLOSES[np.frombuffer(b"\"')]}", np.uint8)] = True
 
 
 def sentence_runs(texts: pa.Array, sentences: int, words: int) -> tuple[np.ndarray, ...]:
-    """Row, first word, end word and number of a run of sentences from every sentence of a text on.
+    """Row, first word, end word and number of the runs of sentences that begin or end with each sentence.
 
     A run has ``sentences`` sentences, or more if they have less than ``words`` words.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?`` (a closing
-    quote or bracket may follow), or at the end of a line.
+    quote or bracket may follow), or at the end of a line.  Where ``words`` words
+    follow each other without such an end, the words themselves decide where to
+    cut, so copies are cut alike.
     """
     data, bounds = text_bytes(texts)
     begin, end, counts = word_spans(data, bounds)
@@ -37,17 +41,23 @@ def sentence_runs(texts: pa.Array, sentences: int, words: int) -> tuple[np.ndarr
     stops = _ENDS[last] | (_CLOSES[last] & _ENDS[data[np.maximum(end - 2, 0)]] & (end - begin > 1))
     stops[:-1] |= (lines[begin[1:]] > lines[end[:-1]]) | (rows[1:] != rows[:-1])
     stops[-1] = True
+    hashes, ends = word_hashes(data, begin, end), np.flatnonzero(stops) + 1
+    sentence, at, _ = kept_places(hashes, np.diff(ends, prepend=0), words, min(GRAM, words))
+    stops[(np.concatenate([[0], ends])[sentence] + at - 1)[at > 0]] = True
     ends = np.flatnonzero(stops) + 1
     starts = np.concatenate([[0], ends[:-1]])
-    # From each sentence on, the fewest sentences that are enough and hold enough words.
-    first = np.arange(len(starts))
-    final = np.maximum(first + sentences - 1, np.searchsorted(ends, starts + words))
-    good = final < len(ends)
-    good[good] = rows[starts[first[good]]] == rows[starts[final[good]]]
-    start, end_word = starts[first[good]], ends[final[good]]
+    # From each sentence on, and up to each, the fewest sentences that are enough and hold enough words.
+    each = np.arange(len(starts))
+    final = np.maximum(each + sentences - 1, np.searchsorted(ends, starts + words))
+    first = np.minimum(each - sentences + 1, np.searchsorted(starts, ends - words, side="right") - 1)
+    first, final = np.concatenate([each, first]), np.concatenate([final, each])
+    inside = (first >= 0) & (final < len(ends))
+    start, end_word = starts[first[inside]], ends[final[inside]]
+    whole = rows[start] == rows[end_word - 1]
+    start, end_word = np.unique([start[whole], end_word[whole]], axis=1)
     row = rows[start]
     offset = np.concatenate([[0], np.cumsum(counts)])[row]
-    return row, start - offset, end_word - offset, range_hashes(word_hashes(data, begin, end), start, end_word)
+    return row, start - offset, end_word - offset, range_hashes(hashes, start, end_word)
 
 
 def repeated_sentences(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS,

@@ -107,6 +107,18 @@ def test_sentences_find_the_shared_passage(docs):
     assert sentences.drop_repeated_sentences(docs).where("doc_id in (30, 40)").count() == 2
 
 
+def test_sentences_leave_nothing_of_a_copy(spark):
+    def sentence(seed, n):
+        return " ".join(prose(seed, n)).replace(".", "") + "."
+    texts = [" ".join(sentence(10 * i + k, n) for k, n in enumerate(sizes))
+             for i, sizes in enumerate([(20, 15, 5, 4), (40, 25, 3), (12, 30, 2000), (55,), (900,)])]
+    # A part of a sentence without end: only words near its edges may stay.
+    part = " ".join(texts[4].split()[300:600])
+    rows = [(i, t) for i, t in enumerate(texts)] + [(10 + i, t + "\n") for i, t in enumerate(texts)] + [(20, part)]
+    left = {r.doc_id: r.text for r in sentences.drop_repeated_sentences(spark.createDataFrame(rows, "doc_id INT, text STRING")).collect()}
+    assert left.keys() - {20} == set(range(5)) and len(left.get(20, "").split()) < 60
+
+
 def test_quality_rules(docs, spark):
     got = {r.doc_id: r for r in quality.quality_statistics(docs).collect()}
     assert (got[44].n_words, got[44].word_chars, got[46].n_repeat_words, got[46].base_failed) == (2, 6, 400, True)
