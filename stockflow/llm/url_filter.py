@@ -5,7 +5,8 @@ each kind.  A model gives the chance of each next character after the one to
 ``ORDER`` characters before it; a context seen rarely leans on the next shorter
 one.  An address is judged by the mean difference of the two models' log
 chances per character, against a threshold set on addresses that the models did
-not learn from.
+not learn from.  The models are a table with a row for each context and next
+character, so they grow with what there is to learn.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.words import mix, text_bytes
+from stockflow.llm.words import text_bytes
+from stockflow.session import cut_lineage
 
 ORDER = 5            # longest context, in bytes
-CELLS = 1 << 18      # counters of each model; contexts share them by hash
 PRIOR = 2.0          # weight of the shorter context, in characters seen
+GROUP = 4096         # addresses scored together; each group fetches its part of the models once
 HOLD_OUT = 5         # one address in so many sets the threshold
 STEPS = 400          # possible thresholds, from -LIMIT to LIMIT
 LIMIT = 4.0
@@ -49,76 +51,81 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return fitting
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each context length, the counter of (context, next byte) and of the context, at every byte.
+def _grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the addresses with the ``ORDER`` bytes before it, as one number, and how many each address has.
 
     Each address stands after ``ORDER`` zero bytes and ends with one.
     """
-    sizes = np.diff(bounds) + 1
-    starts = np.concatenate([[0], np.cumsum(sizes + ORDER)])[:-1]
-    own = np.zeros(int(np.sum(sizes + ORDER)), np.uint8)
-    rows = np.repeat(np.arange(len(sizes)), np.diff(bounds))
-    own[starts[rows] + ORDER + np.arange(len(data)) - bounds[:-1][rows]] = data
-    at = np.concatenate([np.arange(s + ORDER, s + ORDER + n) for s, n in zip(starts, sizes)]) if len(sizes) else np.zeros(0, int)
-    context = np.zeros(len(at), np.uint64)
-    for length in range(ORDER + 1):
-        if length:
-            context = context * np.uint64(257) + own[at - length] + np.uint64(1)
-        key = mix(context + np.uint64(length << 56))
-        after = mix(key + own[at].astype(np.uint64) + np.uint64(1))
-        yield (after % np.uint64(CELLS)).astype(np.int64), (key % np.uint64(CELLS)).astype(np.int64)
-
-
-def _scores(urls: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """Mean log chance per character under the accepting model less that under the rejecting one."""
     data, bounds = text_bytes(urls)
-    ratio = 0.0
-    chance = [1 / 256, 1 / 256]
-    for after, key in _contexts(data, bounds):
-        for kind in (0, 1):
-            seen, total = counts[kind, 0][after], counts[kind, 1][key]
-            chance[kind] = (seen + PRIOR * chance[kind]) / (np.maximum(total, seen) + PRIOR)
-    ratio = np.log(chance[1]) - np.log(chance[0])
     sizes = np.diff(bounds) + 1
-    return np.add.reduceat(ratio, np.concatenate([[0], np.cumsum(sizes)])[:-1]) / sizes
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(rows)) + ORDER * (rows + 1)
+    own = np.zeros(len(rows) + ORDER * len(sizes), np.int64)
+    last = np.zeros(len(rows), bool)
+    last[np.cumsum(sizes) - 1] = True
+    own[at[~last]] = data
+    return sum(own[at - i] << (8 * i) for i in range(ORDER + 1)), sizes
 
 
-def fit_models(labelled: DataFrame) -> np.ndarray:
-    """Count the contexts of all rows of (``url``, ``accepted``).
+def count_grams(addresses: DataFrame) -> DataFrame:
+    """How often the addresses (``url``, ``accepted``, ``uses``) hold each ``gram``, by kind.
 
-    Tasks count their own rows and the sums are added up in Spark, so at most
-    ``4 * CELLS`` numbers reach the driver, whatever the number of rows.
+    Addresses without uses or kind add their grams with a count of 0.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2, CELLS))
-        for batch in batches:
-            kinds = np.array(batch.column(1), bool)
-            for kind in (0, 1):
-                for after, key in _contexts(*text_bytes(batch.column(0).filter(pa.array(kinds == bool(kind))))):
-                    counts[kind, 0] += np.bincount(after, minlength=CELLS)
-                    counts[kind, 1] += np.bincount(key, minlength=CELLS)
-        flat = counts.reshape(-1)
-        cells = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(flat[cells])], names=["cell", "n"])
-
-    sums = labelled.select("url", "accepted").mapInArrow(count, "cell BIGINT, n DOUBLE") \
-        .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * CELLS, np.float32)
-    counts[np.array(sums["cell"])] = np.array(sums["n"])
-    return counts.reshape(2, 2, CELLS)
-
-
-def _with_score(rows: DataFrame, url: str, counts) -> DataFrame:
-    """``rows`` and the ``score`` of the column ``url``; ``counts`` is a broadcast of fixed size."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                scores = pa.array(_scores(batch.column(batch.schema.get_field_index(url)), counts.value).astype(float))
-                yield pa.RecordBatch.from_arrays([*batch.columns, scores],
-                                                 schema=batch.schema.append(pa.field("score", pa.float64())))
+                grams, sizes = _grams(batch["url"])
+                keys, place = np.unique(grams, return_inverse=True)
+                kinds = [np.array(batch["accepted"].fill_null(not kind)) == kind for kind in (True, False)]
+                sums = [np.bincount(place, np.repeat(np.where(kind, np.array(batch["uses"]), 0), sizes)) for kind in kinds]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], names=["gram", "good", "bad"])
+
+    return addresses.select("url", "accepted", "uses").mapInArrow(count, "gram BIGINT, good DOUBLE, bad DOUBLE") \
+        .groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``value``: the log chance of its last byte under the accepting model less that under the rejecting one."""
+    shorter = None
+    for length in range(ORDER + 1):
+        ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+        table = counts if length == ORDER else \
+            counts.groupBy(ending.alias("gram")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        if shorter is None:
+            table = table.withColumns({"good_chance": F.lit(1 / 256), "bad_chance": F.lit(1 / 256)})
+        else:
+            table = table.withColumn("ending", F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1))).join(shorter, "ending")
+        context = Window.partitionBy(F.shiftright("gram", 8))  # 256 rows at most
+        shorter = table.select(F.col("gram").alias("ending"), *[
+            ((F.col(kind) + PRIOR * F.col(f"{kind}_chance")) / (F.sum(kind).over(context) + PRIOR)).alias(f"{kind}_chance")
+            for kind in ("good", "bad")])
+    return shorter.select(F.col("ending").alias("gram"), (F.log("good_chance") - F.log("bad_chance")).alias("value"))
+
+
+def score_addresses(addresses: DataFrame, values: DataFrame) -> DataFrame:
+    """``url`` and ``score``, the mean value of its grams, for every row of ``addresses``."""
+    groups = max(addresses.count() // GROUP, 1)
+    grouped = addresses.select("url", F.pmod(F.xxhash64("url"), F.lit(groups)).alias("group"))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = np.array(batch["group"])
+            for group in np.unique(groups):
+                grams = np.unique(_grams(batch["url"].filter(pa.array(groups == group)))[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), group)), pa.array(grams)], names=["group", "gram"])
+
+    def score(urls: pa.Table, model: pa.Table) -> pa.Table:
+        order = np.argsort(np.array(model["gram"]))
+        known, value = np.array(model["gram"])[order], np.array(model["value"])[order]
+        column = urls["url"].combine_chunks()
+        grams, sizes = _grams(column)
+        sums = np.add.reduceat(value[np.searchsorted(known, grams)], np.cumsum(sizes) - sizes)
+        return pa.table({"url": column, "score": sums / sizes})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.mapInArrow(score, fields + ", score DOUBLE")
+    wanted = grouped.repartition("group").sortWithinPartitions("group").mapInArrow(needed, "group BIGINT, gram BIGINT")
+    model = wanted.join(values, "gram").select("group", "gram", "value")
+    return grouped.groupBy("group").cogroup(model.groupBy("group")).applyInArrow(score, "url STRING, score DOUBLE")
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -149,10 +156,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str
     rows = rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in rule]) if rules else F.create_map().cast("map<string,string>")
     rows = rows.withColumn("by_rule", F.try_element_at(verdicts, F.col("rule"))).withColumn("url", F.concat("host", "path"))
-    labelled = rows.where("by_rule is not null").select("url", (F.col("by_rule") == "allow").alias("accepted"))
-    part = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT))
-    counts = pages.sparkSession.sparkContext.broadcast(fit_models(labelled.where(part != 0)))
-    threshold = _threshold(_with_score(labelled.where(part == 0), "url", counts))
-    return _with_score(rows, "url", counts).select(
+    accepted, held_out = F.col("by_rule") == "allow", F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT)) == 0
+    addresses = cut_lineage(rows.groupBy("url").agg(F.first(accepted).alias("accepted"), F.count(F.lit(1)).alias("uses")))
+    counts = cut_lineage(count_grams(addresses.withColumn("uses", F.when(held_out, 0).otherwise(F.col("uses")))))
+    scores = cut_lineage(score_addresses(addresses, gram_scores(counts)))
+    scored = rows.join(scores, "url")
+    threshold = _threshold(scored.where(F.col("by_rule").isNotNull() & held_out).withColumn("accepted", accepted))
+    return scored.select(
         "page_id", "host", "path", "rule",
         F.coalesce("by_rule", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -42,6 +46,34 @@ def test_url_models_tell_spellings_apart(spark):
     assert judged.count() == 200 and right >= 180
 
 
+def test_url_scores_equal_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "GROUP", 500)
+    # Made-up addresses with far more contexts than a small table of counters could keep apart.
+    rng = random.Random(4)
+    urls = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=25)) + rng.choice([".com/", ".net/", ".org/"]) for _ in range(6000)]
+    table = spark.createDataFrame([(i, "http://" + u) for i, u in enumerate(urls)], "page_id INT, url STRING")
+    held = {r.url for r in spark.createDataFrame([(u,) for u in urls], "url STRING").where("pmod(xxhash64(url), 5) = 0").collect()}
+    seen = {"com": Counter(), "net": Counter()}
+    for u in urls:
+        if u not in held and u[-4:-1] in seen:
+            text = "\0" * 5 + u + "\0"
+            for at in range(5, len(text)):
+                for k in range(6):
+                    seen[u[-4:-1]].update([text[at - k:at + 1], (text[at - k:at],)])
+
+    def score(u):
+        text, total = "\0" * 5 + u + "\0", 0.0
+        for at in range(5, len(text)):
+            for kind, sign in (("com", 1), ("net", -1)):
+                chance = 1 / 256
+                for k in range(6):
+                    chance = (seen[kind][text[at - k:at + 1]] + 2 * chance) / (seen[kind][(text[at - k:at],)] + 2)
+                total += sign * math.log(chance)
+        return total / (len(u) + 1)
+    got = {r.page_id: r.score for r in url_filter.judge_urls(table, (("com/", "allow"), ("net/", "block"))).collect()}
+    assert len(got) == 6000 and all(got[i] == pytest.approx(score(urls[i]), abs=1e-9) for i in range(0, 6000, 20))
+
+
 @pytest.mark.parametrize("group", [1024, 7])
 def test_vectors_equal_all_pairs(spark, monkeypatch, group):
     monkeypatch.setattr(embeddings, "GROUP", group)
