@@ -54,8 +54,8 @@ def in_file_order(docs: DataFrame) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Piece numbers of each document and its ``position`` in training order, from 0 on."""
-    return pieces.encode_texts(in_file_order(docs), pieces.load_vocabulary(), keep=("doc_id", "source", "position")).drop("alternatives")
+    """Piece numbers of each document, its two next best segmentations and its ``position`` in training order, from 0 on."""
+    return pieces.encode_texts(in_file_order(docs), pieces.load_vocabulary(), n_best=3, keep=("doc_id", "source", "position"))
 
 
 STAGES = [
