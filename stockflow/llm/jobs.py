@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import embeddings, jaccard, mixing, pieces, quality, sentences, suffixes, toxicity, url_filter
+from stockflow.llm import byte_pairs, embeddings, jaccard, mixing, phrases, pieces, quality, sentences, suffixes, toxicity, url_filter
 from stockflow.sources.tables import read_table
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -59,3 +59,15 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     encoded = pieces.encode_texts(read_table(spark, base, "documents"), vocabulary, n_best=3, keep=("doc_id", "text"))
     return pieces.decode_texts(encoded, vocabulary).select(
         "doc_id", "ids", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def byte_pair_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Number and checksum of each document's byte-pair numbers, and the checksum of the text that they give back."""
+    vocabulary = byte_pairs.load_byte_pairs()
+    encoded = byte_pairs.encode_texts(read_table(spark, base, "documents").fillna("", "text"), vocabulary)
+    return byte_pairs.encoding_digests(byte_pairs.decode_ids(encoded, vocabulary))
+
+
+def document_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, base, "documents"))

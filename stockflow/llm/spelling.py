@@ -4,7 +4,8 @@ Comparing all words with each other is out of the question, so words meet by the
 rarest pairs of neighbouring letters.  One changed letter spoils at most one of two pairs
 that don't overlap.  Each word therefore picks two such pairs, as rare as possible,
 as its pivots, and one of them must stand among the rarest pairs of a word that is one
-letter apart, at the same place or moved by one.  Words that meet so are then compared.
+letter apart, at the same place or moved by one.  One half of the two words must be equal
+as well.  Words that meet so are then compared.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.session import cut_lineage
@@ -24,6 +25,12 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MOVES = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
+def _half(word: str, shorter: Column, left: Column) -> Column:
+    """The left or right half of a word, as long as in the shorter of two words."""
+    size = F.floor(shorter / 2).cast("int")
+    return F.when(left, F.substring(word, F.lit(1), size)).otherwise(F.substring(word, size - shorter, shorter - size))
+
+
 def text_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``word`` of every run of letters, with A-Z in lower case; null texts hold none."""
     lowered = F.translate(F.col(text), CAPITALS, CAPITALS.lower())
@@ -86,14 +93,20 @@ def near_words(words: DataFrame) -> DataFrame:
     One letter is added, left out or replaced.  Each pair comes once in each
     order.  ``words`` has each ``word`` once, with at least four letters, and its ``n``.
     """
-    keys = _keys(words)
+    # The table of words is small for the work on it, so it is dealt to all cores.
+    keys = cut_lineage(_keys(words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")))
+    sides = F.explode(F.array(F.lit(True), F.lit(False))).alias("left")
+    # The changed letter is in one half of the words, so the other halves are equal.
     moves = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), F.lit(place).alias("place")) for size, place in MOVES]))
-    pivots = keys.where("pivot").select("*", moves.alias("move")).select(
-        "gram", (F.col("place") + F.col("move.place")).alias("place"), (F.col("size") + F.col("move.size")).alias("size"),
+    pivots = keys.where("pivot").select("*", moves.alias("move")).select("*", sides).select(
+        F.xxhash64("gram", F.col("place") + F.col("move.place"), F.col("size") + F.col("move.size"), F.col("move.size") > 0, "left",
+                   _half("word", F.col("size") + F.least(F.lit(0), F.col("move.size")), F.col("left"))).alias("key"),
         F.col("word").alias("a"), F.col("n").alias("n_a"), F.col("last").alias("last_a"))
-    others = keys.select("gram", "place", "size", F.col("word").alias("b"), F.col("n").alias("n_b"), F.col("last").alias("last_b"))
+    others = keys.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("longer")).select("*", sides).select(
+        F.xxhash64("gram", "place", "size", "longer", "left", _half("word", F.col("size") - F.col("longer").cast("int"), F.col("left"))).alias("key"),
+        F.col("word").alias("b"), F.col("n").alias("n_b"), F.col("last").alias("last_b"))
     # The word whose rarest pairs end earlier finds the other one.
-    met = pivots.join(others, ["gram", "place", "size"]).where("last_a <= last_b and a <> b and levenshtein(a, b, 1) = 1")
+    met = pivots.join(others, "key").where("last_a <= last_b and a <> b and levenshtein(a, b, 1) = 1")
     pairs = met.select("a", "b", "n_a", "n_b")
     return pairs.unionByName(pairs.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("n_a").alias("n_b"), F.col("n_b").alias("n_a"))) \
         .dropDuplicates(["a", "b"])

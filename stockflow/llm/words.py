@@ -77,11 +77,11 @@ def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words in each row."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words in each row; ``apart`` marks the bytes between words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds) - 1, np.int64)
-    inside = ~_IS_SPACE[data]
+    inside = ~apart[data]
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True
     starts = inside.copy()
