@@ -39,7 +39,8 @@ BLANKS = frozenset(re.findall(f"[{WHITE}]", "".join(map(chr, range(0x3001)))))
 CHUNK = 1 << 15       # characters that a chunk adds
 OVERLAP = 1 << 10     # characters that it shares with the next one
 LOOKAHEAD = 4         # a piece that ends so far before the end of a chunk doesn't depend on what follows
-REMEMBERED = 400_000  # encoded pieces that a process keeps
+REMEMBERED = 150_000  # encoded pieces that a process keeps, about
+DECODED = 256         # texts whose bytes are put together at once
 LONG_PIECE = 64       # characters; longer pieces are not kept
 
 
@@ -194,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: dict[bytes, int], text: str = "tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.encoder()
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], 1 << 20):
                 part = batch.slice(a, b - a)
                 found = encoder.encode([t or "" for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], _numbers(found, part["text"].is_null())], names=[*kept, "ids"])
@@ -220,15 +221,17 @@ def decode_ids(encoded: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
         for token, rank in ranks.items():
             written[rank] = token
         written = pa.array(written, pa.large_binary())
-        for batch in batches:
-            ids = batch.column(at)
-            numbers = ids.flatten()
-            lengths = np.array(pc.fill_null(ids.value_lengths(), 0))
-            _, ends, data = written.take(numbers).buffers()
-            ends = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(lengths)])] if len(numbers) else np.zeros(len(ids) + 1, np.int64)
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), data or pa.py_buffer(b"")])
-            texts = pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.large_binary())).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+        for whole in batches:
+            for start in range(0, len(whole), DECODED):
+                batch = whole.slice(start, DECODED)
+                ids = batch.column(at)
+                numbers = ids.flatten()
+                lengths = np.array(pc.fill_null(ids.value_lengths(), 0))
+                _, ends, data = written.take(numbers).buffers()
+                ends = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(lengths)])] if len(numbers) else np.zeros(len(ids) + 1, np.int64)
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), data or pa.py_buffer(b"")])
+                texts = pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.large_binary())).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     fields = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in inner.schema.fields)
     return inner.mapInArrow(decode, fields + "decoded BINARY").toDF(*names, "decoded")
