@@ -3,7 +3,7 @@
 All phrases start at some word, so the words from there on, cut off at the length of the
 longest phrase, form a suffix tree that holds every phrase's count.  The tree is too
 large for one task, and no task needs the whole of it: first words are put into groups
-that fit a memory budget, a first word that does not fit is split by the words after it,
+that fit a memory budget, a beginning that does not fit is split by the word after it,
 and each group's part of the tree is built by itself.  Sorted suffixes are the leaves;
 a phrase occurs as often as the leaves below it together.
 """
@@ -11,6 +11,7 @@ a phrase occurs as often as the leaves below it together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,40 +62,101 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("number").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
-class Groups:
+def _beginnings(suffixes: np.ndarray, size: int) -> np.ndarray:
+    """One number for the first ``size`` words of each suffix; for a single word its own."""
+    number = suffixes[:, 0].copy().view(np.uint64)
+    for column in suffixes[:, 1:size].T:
+        number = mix(number + mix(column.copy().view(np.uint64)))
+    return number.view(np.int64)
+
+
+class Split(NamedTuple):
+    """Beginnings that are too frequent for one group, in order, with the first and the number of their groups."""
+    beginnings: np.ndarray
+    first: np.ndarray
+    groups: np.ndarray
+
+    def holds(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each number is among the beginnings, and at which place."""
+        if not len(self.beginnings):
+            return np.zeros(len(numbers), bool), np.zeros(len(numbers), np.int64)
+        at = np.minimum(np.searchsorted(self.beginnings, numbers), len(self.beginnings) - 1)
+        return self.beginnings[at] == numbers, at
+
+
+class Groups(NamedTuple):
     """To which group each suffix belongs.
 
-    Words share slots by their number and neighbouring slots share a group, up to
-    the budget.  A word above the budget has groups of its own, chosen by
-    the words after it.  Both tables have about one entry for each group.
+    First words share slots by their number and neighbouring slots share a group, up to
+    the budget.  A beginning above half the budget has groups of its own, chosen by the
+    word after it.  All tables together have a few entries for each group.
     """
-
-    def __init__(self, words: DataFrame, budget: int):
-        total = words.agg(F.sum("n")).first()[0] or 0
-        self.slots = 1 << (8 * total // budget + 1).bit_length()
-        frequent = words.where(F.col("n") > budget // 2).select("number", "n").orderBy("number").collect()
-        self.heavy = np.array([r.number for r in frequent], np.int64)
-        self.parts = np.array([r.n // (budget // 2) + 1 for r in frequent], np.int64)
-        sizes = np.zeros(self.slots, np.int64)
-        slot = F.pmod("number", F.lit(self.slots)).alias("slot")
-        for r in words.where(F.col("n") <= budget // 2).groupBy(slot).agg(F.sum("n").alias("n")).collect():
-            sizes[r.slot] = r.n
-        self.of_slot = np.cumsum(sizes) // budget
-        self.first = self.of_slot[-1] + 1 + np.cumsum(self.parts) - self.parts
+    of_slot: np.ndarray
+    splits: tuple[Split, ...]  # by the number of words, from one on
 
     def of(self, suffixes: np.ndarray) -> np.ndarray:
         """The group of each suffix, given as a row of word numbers."""
-        group = self.of_slot[suffixes[:, 0] % self.slots]
-        if len(self.heavy):
-            at = np.minimum(np.searchsorted(self.heavy, suffixes[:, 0]), len(self.heavy) - 1)
-            own = np.flatnonzero(self.heavy[at] == suffixes[:, 0])
-            further = np.zeros(len(own), np.uint64)
-            for column in suffixes[own, 1:].T:
-                further = mix(further + column.view(np.uint64))
-            group[own] = self.first[at[own]] + (further % self.parts[at[own]].astype(np.uint64)).astype(np.int64)
+        group = self.of_slot[suffixes[:, 0] % len(self.of_slot)]
+        for size, split in enumerate(self.splits, 1):
+            own, at = split.holds(_beginnings(suffixes, size))
+            at, further = at[own], mix(suffixes[own, size].view(np.uint64))
+            group[own] = split.first[at] + (further % split.groups[at].astype(np.uint64)).astype(np.int64)
         return group
 
 
+def _cut_suffixes(texts: pa.Array, languages: pa.Array, longest: int) -> np.ndarray:
+    """The words from each word on, as numbers; 0 where a phrase cannot go on."""
+    *_, number, on = _hashed(texts, languages)
+    suffixes, reach = np.zeros((len(number), longest), np.int64), np.ones(len(number), bool)
+    suffixes[:, 0] = number.view(np.int64)
+    for i in range(1, longest):
+        reach = reach[:-1] & on[i - 1:-1]
+        suffixes[:len(reach), i] = np.where(reach, suffixes[i:, 0], 0)
+    return suffixes
+
+
+def _frequent_beginnings(docs: DataFrame, split: Split, size: int, share: float) -> DataFrame:
+    """``number`` and ``n`` of beginnings of ``size`` words whose shorter ones were split.
+
+    Beginnings with less than ``share`` of a slice's words are left out there.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(split)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                part = batch.slice(a, b - a)
+                suffixes = _cut_suffixes(part["text"], part["key"], size)
+                own = known.value.holds(_beginnings(suffixes, size - 1))[0] & (suffixes[:, size - 1] != 0)
+                found, n = np.unique(_beginnings(suffixes[own], size), return_counts=True)
+                often = n >= share * len(suffixes)
+                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often])], names=["number", "n"])
+
+    return docs.mapInArrow(count, "number BIGINT, n BIGINT").groupBy("number").agg(F.sum("n").alias("n"))
+
+
+def plan_groups(docs: DataFrame, words: DataFrame, longest: int, budget: int) -> Groups:
+    """Groups of about ``budget`` suffixes, from the counts of words and of frequent longer beginnings."""
+    total, most = words.agg(F.sum("n")).first()[0] or 0, budget // 2
+    sizes = np.zeros(1 << (8 * total // budget + 1).bit_length(), np.int64)
+    slot = F.pmod("number", F.lit(len(sizes))).alias("slot")
+    for r in words.where(F.col("n") <= most).groupBy(slot).agg(F.sum("n").alias("n")).collect():
+        sizes[r.slot] = r.n
+    of_slot, splits, counts = np.cumsum(sizes) // budget, [], words
+    after = int(of_slot[-1]) + 1
+    for size in range(1, longest):
+        # What slices leave out of a beginning adds up to a quarter of the budget at most.
+        rows = counts.where(F.col("n") > (most if size == 1 else most // 2)).select("number", "n").orderBy("number").collect()
+        groups = np.array([r.n // (most // 2 + 1) + 2 for r in rows], np.int64)
+        splits.append(Split(np.array([r.number for r in rows], np.int64), after + np.cumsum(groups) - groups, groups))
+        after += int(groups.sum())
+        if not rows:
+            break
+        if size + 1 < longest:
+            counts = _frequent_beginnings(docs, splits[-1], size + 1, budget / 4 / total)
+    return Groups(of_slot, tuple(splits))
+
+
 def _leaves(suffixes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different suffixes in order, and how often each occurs."""
     order = np.lexsort(suffixes.T[::-1])
@@ -111,13 +173,8 @@ def _suffixes(docs: DataFrame, groups, longest: int) -> DataFrame:
         for batch in batches:
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
-                *_, number, on = _hashed(part["text"], part["key"])
-                suffixes, reach = np.zeros((len(number), longest), np.int64), np.ones(len(number), bool)
-                suffixes[:, 0] = number.view(np.int64)
-                for i in range(1, longest):
-                    reach = reach[:-1] & on[i - 1:-1]
-                    suffixes[:len(reach), i] = np.where(reach, suffixes[i:, 0], 0)
-                suffixes, n = _leaves(suffixes, np.ones(len(number), np.int64))
+                suffixes = _cut_suffixes(part["text"], part["key"], longest)
+                suffixes, n = _leaves(suffixes, np.ones(len(suffixes), np.int64))
                 group = groups.value.of(suffixes)
                 order = np.argsort(group, kind="stable")
                 group, suffixes, n = group[order], suffixes[order], n[order]
@@ -132,21 +189,23 @@ def _suffixes(docs: DataFrame, groups, longest: int) -> DataFrame:
 
 def _phrase_counts(docs: DataFrame, words: DataFrame, longest: int, times: int, budget: int) -> DataFrame:
     """Word numbers ``w0``, ``w1``, ... (0: none) and count ``n`` of all phrases of 2 to ``longest`` words that occur ``times`` times."""
-    groups = Groups(words, budget)
+    groups = plan_groups(docs, words, longest, budget)
     columns, shared = [f"w{i}" for i in range(longest)], docs.sparkSession.sparkContext.broadcast(groups)
 
     def build(table: pa.Table) -> pa.Table:
         suffixes = np.stack([np.concatenate([np.array(x.flatten()) for x in table[c].chunks]) for c in columns], axis=1)
         suffixes, n = _leaves(suffixes, np.concatenate([np.array(x.flatten()) for x in table["n"].chunks]))
-        split, found = np.isin(suffixes[:, 0], shared.value.heavy), []
+        splits, found = shared.value.splits, []
         for size in range(2, longest + 1):
             inside = suffixes[:, size - 1] != 0
-            phrases, own, parted = suffixes[inside], n[inside], split[inside]
+            phrases, own = suffixes[inside], n[inside]
             phrases[:, size:] = 0
             new = np.flatnonzero(np.concatenate([[True], (phrases[1:] != phrases[:-1]).any(axis=1)])) if len(own) else np.zeros(0, np.int64)
             total = np.add.reduceat(own, new) if len(own) else own
-            kept = (total >= times) | parted[new]  # other groups may hold more of a split word's phrases
-            found.append(np.column_stack([phrases[new][kept], total[kept]]))
+            phrases, kept = phrases[new], total >= times
+            if size <= len(splits):  # other groups hold the rest of a phrase that was split
+                kept |= splits[size - 1].holds(_beginnings(phrases, size))[0]
+            found.append(np.column_stack([phrases[kept], total[kept]]))
         found = np.concatenate(found)
         return pa.table({c: np.ascontiguousarray(found[:, i]) for i, c in enumerate([*columns, "n"])})
 
