@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.llm import byte_pairs, embeddings, jaccard, mixing, phrases, pieces, quality, sentences, suffixes, toxicity, url_filter
 from stockflow.sources.tables import read_table
@@ -55,10 +54,7 @@ def repeated_sentences(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Piece numbers of each document, its two next best segmentations, and whether decoding restores it."""
-    vocabulary = pieces.load_vocabulary()
-    encoded = pieces.encode_texts(read_table(spark, base, "documents"), vocabulary, n_best=3, keep=("doc_id", "text"))
-    return pieces.decode_texts(encoded, vocabulary).select(
-        "doc_id", "ids", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    return pieces.encode_texts(read_table(spark, base, "documents"), pieces.load_vocabulary(), n_best=3, check=True)
 
 
 def byte_pair_digests(spark: SparkSession, base: str) -> DataFrame:

@@ -291,31 +291,47 @@ def _share(df: DataFrame, vocabulary: Vocabulary) -> _Shared:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 1, text: str = "text",
-                 keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+                 keep: Sequence[str] = ("doc_id",), check: bool = False) -> DataFrame:
     """The columns named in ``keep`` with ``ids``, their ``score`` and ``alternatives``.
 
     ``decode_texts`` gives back every text exactly: unknown characters are
     written as bytes.  A null text has null ``ids``, an empty one none.  With
     ``n_best`` above 1, ``alternatives`` holds that many less one of the next
-    best segmentations as changes of ``ids``, from the best on.
+    best segmentations as changes of ``ids``, from the best on.  With ``check``, the
+    numbers are decoded at once and ``restored`` says whether they give the text.
     """
     keep, shared = list(keep), _share(docs, vocabulary)
     source = docs.select(*keep, docs[text].alias("__text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(shared)
+        written = _written(shared.value) if check else []
         for batch in batches:
-            for a, b in slices(batch.column(len(keep))):
+            for a, b in slices(batch.column(len(keep)), 1 << 20):
                 part = batch.slice(a, b - a)
                 texts = part.column(len(keep))
                 found = segmenter.encode([t or "" for t in texts.to_pylist()], n_best)
                 ends = np.cumsum([0, *(len(f[0]) // 4 for f in found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join([f[0] for f in found]), "<i4"), mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids, pa.array([f[1] for f in found], pa.float64()),
-                                                  pa.array([f[2] for f in found], _CHANGES)],
-                                                 names=[*keep, "ids", "score", "alternatives"])
+                columns = [*part.columns[:-1], ids, pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], _CHANGES)]
+                if check:
+                    columns.append(pa.array([_decoded(np.frombuffer(f[0], "<i4").tolist(), written) == (t or "")
+                                             for f, t in zip(found, texts.to_pylist())], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*keep, "ids", "score", "alternatives", *["restored"] * check])
 
-    return source.mapInArrow(encode, _fields(docs.select(*keep)) + ENCODED)
+    return source.mapInArrow(encode, _fields(docs.select(*keep)) + ENCODED + ", restored BOOLEAN" * check)
+
+
+def _written(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes that each number stands for."""
+    written = [p.encode() for p in vocabulary.pieces]
+    for value, number in enumerate(vocabulary.bytes):
+        written[number] = bytes([value])
+    return written
+
+
+def _decoded(ids: list[int], written: list[bytes]) -> str:
+    return b"".join([written[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -323,14 +339,12 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = _share(encoded, vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = [p.encode() for p in shared.value.pieces]
-        for value, number in enumerate(shared.value.bytes):
-            written[number] = bytes([value])
+        written = _written(shared.value)
         for batch in batches:
             texts = []
             for row in batch["ids"]:
                 ids = None if not row.is_valid else row.values.to_numpy(zero_copy_only=False).tolist()
-                texts.append(None if ids is None else b"".join([written[i] for i in ids])[1:].decode("utf-8", "replace"))
+                texts.append(None if ids is None else _decoded(ids, written))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, _fields(encoded) + "decoded STRING")

@@ -178,6 +178,8 @@ def test_pieces_restore_every_text(docs):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_texts(docs, vocabulary, n_best=4, keep=("doc_id", "text"))
     assert pieces.decode_texts(encoded, vocabulary).where(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
+    checked = pieces.encode_texts(docs, vocabulary, n_best=4, keep=("doc_id", "text"), check=True)
+    assert checked.where("restored").drop("restored").exceptAll(encoded).count() == 0 and checked.where("restored").count() == docs.count()
     ways = pieces.segmentations(encoded.where("doc_id in (44, 48)"))
     restored = pieces.decode_texts(ways, vocabulary).collect()
     assert len(restored) == 8 and all(r.decoded == r.text for r in restored)
