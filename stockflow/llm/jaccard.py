@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ BAND_GROWTH = 1.25     # largest by smallest set size of a band
 BLOCK_BITS = 1 << 32   # so many that two shingles hardly ever share one
 GROUP_SHINGLES = 400_000  # shingles of the documents compared in one go, about
 GROUP_DOCS = 1000
+UNPACKED = 100         # texts that are unpacked at once
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -160,20 +162,31 @@ def _compare(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed texts, as a text may be sent to several tasks."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = pa.array([press((t or "").encode()) for t in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["doc_id", "text_hash", "packed"])
+
+    return docs.mapInArrow(pack, "doc_id BIGINT, text_hash BIGINT, packed BINARY")
+
+
 def _verified(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between rows of ``(place, node, text)`` that share a place, which are sorted by it."""
+    """Links between rows of ``(place, node, packed)`` that share a place, which are sorted by it."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(place: dict[int, np.ndarray]) -> list[tuple[int, int]]:
             nodes = list(place)
             return [(nodes[a], nodes[b]) for a, b in _compare(list(place.values()), percent)] if len(nodes) > 1 else []
 
-        now, held = None, {}
+        now, held, unpack = None, {}, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
-            for a, b in slices(batch.column(2), 1 << 20):
-                part = batch.slice(a, b - a)
-                for place, node, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist(),
-                                                 shingle_sets(part.column(2), words)):
+            for start in range(0, len(batch), UNPACKED):
+                part = batch.slice(start, UNPACKED)
+                texts = pa.array([unpack(t).decode() for t in part.column(2).to_pylist()], pa.large_string())
+                for place, node, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), shingle_sets(texts, words)):
                     if place != now:
                         found += links(held)
                         now, held = place, {}
@@ -230,8 +243,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
             F.sequence(F.lit(0), F.greatest(F.col("parts") - 2, F.lit(0))),
             lambda i: F.xxhash64("root", "band", F.least("own", i + (i >= F.col("own")).cast("int")),
                                  F.greatest("own", i + (i >= F.col("own")).cast("int"))))).alias("place"))
-    placed = placed.join(source.hint("merge"), [placed.doc_id.eqNullSafe(source.doc_id), placed.text_hash == source.text_hash])
-    links = _verified(placed.select("place", "node", "text").repartition("place").sortWithinPartitions("place"),
+    texts = _packed(source)
+    placed = placed.join(texts.hint("merge"), [placed.doc_id.eqNullSafe(texts.doc_id), placed.text_hash == texts.text_hash])
+    links = _verified(placed.select("place", "node", "packed").repartition("place").sortWithinPartitions("place"),
                       words, percent)
     roots = connected_components(links, "a", "b")
     grouped = rows.join(roots, "node", "left").withColumn(
