@@ -76,6 +76,35 @@ def excursions(unique: DataFrame, threshold: float = CHILLER_THRESHOLD) -> DataF
                        "max_temperature")
 
 
+def excursion_alerts(unique: DataFrame, threshold: float = CHILLER_THRESHOLD) -> DataFrame:
+    """The runs of :func:`excursions`, each with ``alert_id`` and ``closed_time``.
+
+    ``alert_id`` is the first reading of the run, ``closed_time`` the time of the
+    reading that ended it, null while the run is open.  The reading
+    that ends a run is looked for like the one before it: within the day, then in
+    a table with one row for each later day.
+    """
+    key = F.struct("RecordedWhen", "ColdRoomTemperatureID")
+    rows = unique.filter(F.col("Temperature").isNotNull()).select(
+        "ColdRoomSensorNumber", "RecordedWhen", "ColdRoomTemperatureID", "Temperature", F.to_date("RecordedWhen").alias("_day"),
+        F.when(F.col("Temperature") <= F.lit(threshold), key).alias("_brk"))
+    in_day = Window.partitionBy("ColdRoomSensorNumber", "_day").orderBy("RecordedWhen", "ColdRoomTemperatureID")
+    # Ordered the same way, so the rows are sorted once: what ends a run is the first break after it.
+    rows = rows.withColumns({
+        "_last": F.last("_brk", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
+        "_next": F.first("_brk", ignorenulls=True).over(in_day.rowsBetween(0, Window.unboundedFollowing))})
+    days = Window.partitionBy("ColdRoomSensorNumber").orderBy("_day")
+    carried = rows.groupBy("ColdRoomSensorNumber", "_day").agg(F.max("_brk").alias("_max"), F.min("_brk").alias("_min")).select(
+        "ColdRoomSensorNumber", "_day", F.max("_max").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("_min").over(days.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+    hot = rows.filter("_brk is null").join(carried, ["ColdRoomSensorNumber", "_day"])
+    return hot.groupBy("ColdRoomSensorNumber", F.coalesce("_last", "_before").alias("_run")).agg(
+        F.min(key).alias("_first"), F.max("RecordedWhen").alias("end_time"), F.min(F.coalesce("_next", "_after")).alias("_end"),
+        F.count(F.lit(1)).alias("readings"), F.max("Temperature").alias("max_temperature")).select(
+            F.col("_first.ColdRoomTemperatureID").alias("alert_id"), "ColdRoomSensorNumber", F.col("_first.RecordedWhen").alias("start_time"),
+            "end_time", F.col("_end.RecordedWhen").alias("closed_time"), "readings", "max_temperature")
+
+
 def sensor_gaps(unique: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Gaps longer than ``gap_minutes`` between a sensor's consecutive readings."""
     times = unique.select("ColdRoomSensorNumber", "RecordedWhen").distinct() \
@@ -168,3 +197,21 @@ SELECT s AS ColdRoomSensorNumber, CAST(rec AS DATE) AS day, CAST(sum(copies) AS
        count(*) FILTER (WHERE first_rcv > rec + INTERVAL 10 MINUTE) AS late_readings,
        CAST(sum(nul) AS BIGINT) AS null_readings
 FROM r GROUP BY 1, 2"""
+
+
+COLD_ROOM_EXCURSION_ALERTS_SQL = _UNIQUE_SQL + """
+, v AS (
+  SELECT *, Temperature > 5.00 AS hot,
+         row_number() OVER (PARTITION BY ColdRoomSensorNumber ORDER BY RecordedWhen, ColdRoomTemperatureID) AS pos
+  FROM u WHERE Temperature IS NOT NULL
+), g AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY ColdRoomSensorNumber, hot ORDER BY pos) AS grp FROM v
+), r AS (
+  SELECT ColdRoomSensorNumber, arg_min(ColdRoomTemperatureID, pos) AS alert_id, min(RecordedWhen) AS start_time,
+         max(RecordedWhen) AS end_time, count(*) AS readings, max(Temperature) AS max_temperature, max(pos) AS final
+  FROM g WHERE hot GROUP BY ColdRoomSensorNumber, grp
+)
+SELECT r.alert_id, r.ColdRoomSensorNumber, r.start_time, r.end_time, v.RecordedWhen AS closed_time, r.readings, r.max_temperature,
+       CASE WHEN v.RecordedWhen IS NULL THEN 'open'
+            WHEN v.RecordedWhen < (SELECT max(RecordedWhen) FROM u) - INTERVAL 6 HOUR THEN 'settled' ELSE 'closed' END AS status
+FROM r LEFT JOIN v ON v.ColdRoomSensorNumber = r.ColdRoomSensorNumber AND v.pos = r.final + 1"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import days_between, parse_iso_date, week_start
@@ -137,9 +137,13 @@ def predict_receipt_dates(history: DataFrame, targets: DataFrame, items: DataFra
     if as_of is not None:
         day = as_date(as_of)
         late = F.datediff(day, "ExpectedDeliveryDate")
+        # One row for each number of days, so one task can go through them from the longest slip down.
         delays = t.filter(promised & (F.col("_date") <= day)).select(late.alias("_late")).distinct()
-        longer = delays.join(slips, F.col("slip_days") > F.col("_late")).groupBy("_late").agg(
-            F.percentile("slip_days", F.lit(0.5), F.col("_n")).alias("_slip_late"))
+        marks = slips.select("slip_days", "_n", F.col("slip_days").alias("_at"), F.lit(None).cast("int").alias("_late")).unionByName(
+            delays.select(F.lit(None).cast("int").alias("slip_days"), F.lit(0).cast("bigint").alias("_n"), F.col("_late").alias("_at"), "_late"))
+        above = Window.partitionBy(F.lit(0)).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+        longer = marks.withColumn("_slip_late", F.percentile("slip_days", F.lit(0.5), F.col("_n")).over(above)) \
+            .where("_late is not null").select("_late", "_slip_late")
         t = t.withColumn("_late", late).join(longer, "_late", "left")
         overdue = F.greatest(F.date_add(day, 1), F.date_add("ExpectedDeliveryDate", F.ceil("_slip_late").cast("int")))
         t = t.withColumn("basis", F.when(F.col("_date") <= day, "overdue").otherwise(F.col("basis"))) \

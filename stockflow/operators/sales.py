@@ -171,14 +171,14 @@ def abc_classification(so_lines: DataFrame) -> DataFrame:
 
     Items are sorted by revenue (highest first, ties by ID); an item is A
     while the cumulative share is at most 0.8, B up to 0.95, else C.  The
-    first item is always A.
+    first item is always A.  Without any revenue every share is 0.
     """
     revenue = so_lines.filter(F.col("UnitPrice").isNotNull()).groupBy("StockItemID") \
         .agg(F.sum(line_revenue()).cast(MONEY).alias("revenue"))
     ranked = global_positions(revenue, [F.col("revenue").desc(), F.col("StockItemID").asc()],
                               value="revenue", position_col="_p", running_col="_run",
                               total_sum_col="_total")
-    share = F.col("_run").cast("double") / F.col("_total").cast("double")
+    share = F.coalesce(F.try_divide(F.col("_run").cast("double"), F.col("_total").cast("double")), F.lit(0.0))
     return ranked.withColumn("cumulative_share", share).select(
             "StockItemID", "revenue", "cumulative_share",
             F.when((F.col("_p") == 1) | (F.col("cumulative_share") <= 0.8), "A")

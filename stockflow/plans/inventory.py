@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import allocation as A
 from stockflow.operators import ledger as L
 from stockflow.operators import orders as O
 from stockflow.sources.tables import Warehouse
@@ -37,16 +38,26 @@ def open_purchase_lines(spark: SparkSession, base: str) -> DataFrame:
     return O.open_purchase_lines(w.purchasing_purchaseorderlines, w.purchasing_purchaseorders)
 
 
+def ledger_rows(spark: SparkSession, base: str, **params) -> DataFrame:
+    """The ledger with the previous-row balance."""
+    return _ledger(spark, base, "previous", **params).drop("_type_rank")
+
+
+def running_ledger_rows(spark: SparkSession, base: str, **params) -> DataFrame:
+    """The ledger with a true running balance."""
+    return _ledger(spark, base, "running", **params).drop("_type_rank")
+
+
 def stock_ledger(spark: SparkSession, base: str, **params) -> DataFrame:
     """The ledger with the previous-row balance, published as a view."""
-    out = _ledger(spark, base, "previous", **params).drop("_type_rank")
+    out = ledger_rows(spark, base, **params)
     out.createOrReplaceTempView(LEDGER_VIEW)
     return out
 
 
 def stock_ledger_running(spark: SparkSession, base: str, **params) -> DataFrame:
     """The ledger with a true running balance, published as a view."""
-    out = _ledger(spark, base, "running", **params).drop("_type_rank")
+    out = running_ledger_rows(spark, base, **params)
     out.createOrReplaceTempView(RUNNING_LEDGER_VIEW)
     return out
 
@@ -114,3 +125,31 @@ def backorder_lines(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY) -> Dat
 
 def order_fill_status(spark: SparkSession, base: str) -> DataFrame:
     return O.order_fill_status(Warehouse(spark, base).sales_orderlines)
+
+
+def _orders_and_stock(spark: SparkSession, base: str) -> tuple[DataFrame, ...]:
+    w = Warehouse(spark, base)
+    return (w.warehouse_stockitemholdings, w.warehouse_stockitems, w.sales_orderlines, w.sales_orders,
+            w.purchasing_purchaseorderlines, w.purchasing_purchaseorders)
+
+
+def order_promise_dates(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY) -> DataFrame:
+    """The day on which each open sales order line can be filled."""
+    return A.order_promise_dates(*_orders_and_stock(spark, base), as_of=as_of)
+
+
+def supplier_delay_impact(spark: SparkSession, base: str, delay_days: int = 14) -> DataFrame:
+    """Open sales order lines that wait longer if a supplier delivers late."""
+    return A.supplier_delay_impact(*_orders_and_stock(spark, base), delay_days=delay_days)
+
+
+def stock_age_layers(spark: SparkSession, base: str, as_of=O.SNAPSHOT_DAY) -> DataFrame:
+    """The receipts that each item's stock stems from."""
+    w = Warehouse(spark, base)
+    return A.stock_age_layers(w.warehouse_stockitemholdings, w.warehouse_stockitemtransactions, as_of)
+
+
+def reorder_level_review(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder levels against the demand of all past lead times."""
+    w = Warehouse(spark, base)
+    return A.reorder_level_review(w.warehouse_stockitemholdings, w.warehouse_stockitems, w.warehouse_stockitemtransactions)

@@ -9,8 +9,7 @@ exactly as written.
 
 from __future__ import annotations
 
-import os
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +32,11 @@ class TableNameClash(ValueError):
     """Two files would load into the same table."""
 
 
-def _root_uri(root: str) -> str:
-    if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root):
-        return root.rstrip("/")
-    return "file:" + os.path.abspath(root).rstrip("/")
+def _root_uri(spark: SparkSession, root: str) -> str:
+    """``root`` as its file system lists it, scheme included."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(path).getPath().toString().rstrip("/")
 
 
 def table_name_of(path_col) -> F.Column:
@@ -57,7 +57,7 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "*.csv") \
         .load(root).select("path")
-    prefix = _root_uri(root) + "/"
+    prefix = _root_uri(spark, root) + "/"
     rel = F.when(F.col("path").startswith(prefix),
                  F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
     listed = files.select(rel.alias("relative_path"), table_name_of(F.col("path")).alias("table_name"))
@@ -69,6 +69,9 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """One export file as a DataFrame of strings, values as written.
 
+    Values may hold line breaks, so one task reads a whole file; an export of very
+    large tables should come as several files, each of which is a table here.
+
     The export writes a missing value as the text ``NULL``, so an empty field
     is an empty string, never null.
     """
@@ -95,7 +98,7 @@ def csv_folder_load(spark: SparkSession, root: str, database: str | None = None,
     clashes = sorted({e.table_name for e in entries if e.duplicate_name})
     if clashes:
         raise TableNameClash(f"several files load into {clashes}")
-    prefix = _root_uri(root)
+    prefix = _root_uri(spark, root)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -108,3 +111,41 @@ def csv_folder_load(spark: SparkSession, root: str, database: str | None = None,
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
         results = list(pool.map(load, ordered))
     return spark.createDataFrame(results, "table_name string, rows bigint, columns int")
+
+
+def export_changes(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that differ between two exports of a table, by their first column.
+
+    ``change`` is ``added``, ``removed`` or ``changed``, the latter with the names
+    of ``changed_columns`` in table order; a column that only one export has
+    counts as changed.  Values compare as text, exactly.  Only
+    the key and a 64-bit number for each value are shuffled.  Rows that
+    repeat a key are compared in the order of their values.
+    """
+    key = new.columns[0]
+    columns = [*new.columns, *[c for c in previous.columns if c not in new.columns]]
+
+    def numbered(table: DataFrame, name: str) -> DataFrame:
+        values = F.array(*[F.xxhash64(F.col(f"`{c}`")) if c in table.columns else F.lit(None).cast("bigint") for c in columns])
+        rows = table.select(F.col(f"`{key}`").alias("key"), values.alias(name))
+        return rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy(name)))
+
+    joined = numbered(previous, "old").join(numbered(new, "now"), ["key", "repeat"], "full")
+    differ = F.filter(F.transform(F.arrays_zip("old", "now", F.array(*map(F.lit, columns)).alias("column")),
+                                  lambda v: F.when(~v["old"].eqNullSafe(v["now"]), v["column"])), F.isnotnull)
+    change = F.when(F.isnull("old"), "added").when(F.isnull("now"), "removed").otherwise("changed")
+    return joined.select(F.col("key").try_cast("bigint").alias("row_key"), change.alias("change"),
+                         F.when(change == "changed", differ).alias("changed_columns")) \
+        .where("change <> 'changed' or size(changed_columns) > 0")
+
+
+def folder_changes(spark: SparkSession, previous_root: str, new_root: str) -> DataFrame:
+    """:func:`export_changes` of every table that both folders hold, with its ``table_name``."""
+    files = []
+    for root in (previous_root, new_root):
+        files.append({r.table_name: f"{_root_uri(spark, root)}/{r.relative_path}" for r in file_manifest(spark, root).collect()})
+    tables = [export_changes(*(read_export_csv(spark, f[name]) for f in files)).select(F.lit(name).alias("table_name"), "*")
+              for name in sorted(files[0].keys() & files[1].keys())]
+    if not tables:
+        raise ValueError("the two folders have no table in common")
+    return reduce(DataFrame.unionByName, tables)

@@ -45,19 +45,13 @@ def qualified_name(spark: SparkSession, name: str) -> str:
 def replace_table(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Replace ``name`` with ``df`` even when ``df`` reads from ``name``.
 
-    Spark cannot overwrite a table it is reading, so the new rows go to a
-    staging table first.  The old table is then renamed aside, the staging
-    table renamed into place, and only then is the old copy dropped.  The
-    swap is not atomic, but a failure at any step leaves a complete copy of
-    the old or the new rows under a known name.
+    Spark cannot overwrite a table that it is reading, so the new rows first go to a
+    folder of their own and from there into the table.  The folder is removed at
+    the end.  A run that stops before leaves it complete, next to the table.
     """
-    tag = uuid.uuid4().hex[:8]
-    staging, previous = f"{name}__staging_{tag}", f"{name}__previous_{tag}"
-    write_table(df, staging, fmt)
-    existed = spark.catalog.tableExists(qualified_name(spark, name))
-    if existed:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    if existed:
-        spark.sql(f"DROP TABLE {previous}")
-    return spark.table(qualified_name(spark, name))
+    staging = f"{table_folder(spark, name)}__staging_{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(staging)
+    replaced = write_table(spark.read.format(fmt).schema(df.schema).load(staging), name, fmt)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return replaced

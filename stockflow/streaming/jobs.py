@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import coldroom as C
+from stockflow.session import cut_lineage
 from stockflow.streaming.store import KeyedStore
 
 ISSUE_TYPE = 10
@@ -175,6 +176,52 @@ def hourly_reading_stats(spark: SparkSession, source: str, output: str, checkpoi
     return None if out is None else out.drop("_version")
 
 
+def _changed_since(batch: DataFrame, previous: DataFrame | None, threshold: float) -> DataFrame:
+    """From when on each sensor's excursions may differ: the last reading before the batch that was not too warm."""
+    first = batch.groupBy("ColdRoomSensorNumber").agg(F.min("RecordedWhen").alias("first"))
+    if previous is None:
+        return first.select("ColdRoomSensorNumber", F.lit(None).cast("timestamp_ntz").alias("since"))
+    cool = previous.where(F.col("Temperature") <= threshold).select("ColdRoomSensorNumber", "RecordedWhen")
+    return first.join(cool, "ColdRoomSensorNumber", "left").groupBy("ColdRoomSensorNumber").agg(
+        F.max(F.when(F.col("RecordedWhen") < F.col("first"), F.col("RecordedWhen"))).alias("since"))
+
+
+def excursion_alerts(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1,
+                     available_now: bool = True, threshold: float = C.CHILLER_THRESHOLD, settle_hours: int = 6) -> DataFrame:
+    """Alerts on cold rooms that are too warm, kept current while readings arrive.
+
+    Each batch adds its readings to a store and finds the excursions anew, for its sensors
+    and from the last reading on that was not too warm and lies before the batch.  They replace the published ones of that
+    time, so a late reading may lengthen, join or split excursions however late it comes.
+    An alert is ``open`` until a cooler reading follows, then ``closed``, and
+    ``settled`` once that lies ``settle_hours`` before the latest reading.
+    """
+    readings = KeyedStore(spark, f"{output}/readings", "ColdRoomTemperatureID", "ReceivedWhen", "earliest")
+    alerts = KeyedStore(spark, f"{output}/alerts", "alert_id", "_version")
+    schema = spark.read.parquet(source).schema
+
+    def handle(batch: DataFrame, batch_id: int):
+        version = batch_id + 1
+        since = cut_lineage(_changed_since(batch, readings.read(before=version), threshold))
+        readings.merge(batch, version)
+
+        def concerned(rows: DataFrame, time: str) -> DataFrame:
+            later = F.col("since").isNull() | (F.col(time) >= F.col("since"))
+            return rows.join(since, "ColdRoomSensorNumber").where(later).drop("since")
+        found = C.excursion_alerts(concerned(readings.read(), "RecordedWhen"), threshold).withColumn("_gone", F.lit(False))
+        published = alerts.read(before=version)
+        if published is not None:  # alerts that are now part of another one, or none at all
+            gone = concerned(published.where("not _gone"), "start_time").join(found.select("alert_id"), "alert_id", "left_anti")
+            found = found.unionByName(gone.drop("_version").withColumn("_gone", F.lit(True)))
+        alerts.merge(found.withColumn("_version", F.lit(version)), version)
+
+    _run(_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
+    latest = readings.read().agg((F.max("RecordedWhen") - F.expr(f"INTERVAL {settle_hours} HOURS")).alias("settled"))
+    status = F.when(F.col("closed_time").isNull(), "open").when(F.col("closed_time") < F.lit(latest.first().settled), "settled").otherwise("closed")
+    return _live(alerts).select("alert_id", "ColdRoomSensorNumber", "start_time", "end_time", "closed_time", "readings",
+                                "max_temperature", status.alias("status"))
+
+
 def batch_hourly_reading_stats(readings: DataFrame) -> DataFrame:
     """The same hourly table computed at once from a static table."""
     return C.hourly_stats(C.unique_readings(readings))

@@ -12,9 +12,9 @@ TABLES = ("warehouse_stockitemholdings", "warehouse_stockitems", "sales_orders",
           "purchasing_purchaseorders", "purchasing_purchaseorderlines")
 
 
-def write_export(spark, base, root):
+def write_export(spark, base, root, tables=TABLES):
     """The tables as the export writes them: byte-order mark, CRLF, ``;`` and the text NULL."""
-    for name in TABLES:
+    for name in tables:
         table = read_table(spark, base, name)
         with open(root / f"{name.replace('_', '.', 1)}.csv", "w", encoding="utf-8-sig", newline="") as file:
             writer = csv.writer(file, delimiter=";", lineterminator="\r\n")

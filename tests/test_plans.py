@@ -11,7 +11,8 @@ JOBS = {
         "open_sales_lines", "open_purchase_lines", "overdue_purchase_lines", "backorder_lines",
         "order_fill_status", "stock_ledger", "stock_ledger_running", "stock_at_risk",
         "stock_at_risk_running", "find_stock_items", "item_inventory", "first_shortfall_date",
-        "expedite_candidates", "open_order_book", "reorder_suggestions")},
+        "expedite_candidates", "open_order_book", "reorder_suggestions", "order_promise_dates",
+        "supplier_delay_impact", "stock_age_layers", "reorder_level_review")},
     **{n: getattr(purchasing, n) for n in (
         "po_lead_days", "supplier_lead_times", "pos_by_supplier", "distinct_suppliers",
         "top_suppliers", "supplier_actual_lead_times", "supplier_on_time_rate",
@@ -39,7 +40,6 @@ JOBS = {
 # Jobs with a deliberate Arrow-batched Python step, and the operator it shows as.
 PYTHON_STEPS = {
     "duplicate_item_names": "ArrowEvalPython",
-    "replenishment_plan": "FlatMapGroupsInPandas",
 }
 
 

@@ -13,7 +13,7 @@ from stockflow.operators import movements as M
 from stockflow.sources.tables import table_path
 from stockflow.streaming import jobs
 from stockflow.streaming.store import KeyedStore
-from tests.oracle import normalise
+from tests.oracle import assert_matches, normalise
 
 
 def _split(base: str, table: str, folder: str, parts: int) -> list[str]:
@@ -79,3 +79,18 @@ def test_reading_streams_match_batch(spark, request, scratch, scale):
     hourly = jobs.hourly_reading_stats(spark, source, os.path.join(scratch, "o2"),
                                        os.path.join(scratch, "c2"), max_files=1)
     assert _rows(hourly) == _rows(C.hourly_stats(C.unique_readings(table)))
+
+
+@pytest.mark.parametrize("scale,step", [("sf0001", 5), ("odd", 1), ("sf0001", 2)])
+def test_alerts_survive_stops_and_late_readings(spark, request, scratch, scale, step):
+    base = request.getfixturevalue(scale)
+    files = _split(base, "warehouse_coldroomtemperatures", os.path.join(scratch, "staged"), 6)
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("source", "out", "ckpt"))
+    os.makedirs(source)
+    order = [files[i * step % 7 - 1] for i in range(1, 7)]  # steps of 2 and 5 deliver early readings after later ones
+    for part in (order[:2], order[2:5], order[5:] + order[:1]):  # the first file comes twice
+        for i, f in enumerate(part):
+            shutil.copy2(f, os.path.join(source, f"{len(os.listdir(source)):03d}-{os.path.basename(f)}"))
+        got = jobs.excursion_alerts(spark, source, out, ckpt, max_files=2)
+    assert_matches(got, base, C.COLD_ROOM_EXCURSION_ALERTS_SQL)
+    assert got.count() > 0
