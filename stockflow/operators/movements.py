@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import as_date, month_start
@@ -214,6 +214,32 @@ def approx_distinct_customers_per_item(movements: DataFrame, log_cells: int = 14
         F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", log_cells)).cast("double").alias("approx_customers"))
 
 
+def closed_month_restatements(movements: DataFrame) -> DataFrame:
+    """Items and months whose movements add up to something else than when the month was closed.
+
+    A month closes as the next one begins.  What was known then are the rows edited before.
+    A row counts at the close of its month if it is the latest of its movement by then, and now if it is the
+    latest of all; a correction that moves a movement to another item or month changes both.
+    ``late_units`` are today's units of movements of which nothing was known at the close.
+    """
+    movement = Window.partitionBy("StockItemTransactionID")
+    month = month_start("TransactionOccurredWhen")
+    closed = F.add_months("month", 1).cast("timestamp_ntz")
+    # Copies of a row follow each other; only the last of them has a later row, or none, after it.
+    rows = movements.select(
+        "StockItemID", month.alias("month"), F.col("Quantity").cast("bigint").alias("Quantity"), F.col("LastEditedWhen").alias("edited"),
+        F.lead("LastEditedWhen").over(movement.orderBy("LastEditedWhen")).alias("replaced"),
+        F.min("LastEditedWhen").over(movement).alias("known")).withColumn("closed", closed)
+    latest = F.col("replaced").isNull()
+
+    def units(counts):
+        return F.sum(F.when(counts, F.col("Quantity")).otherwise(0))
+    return rows.groupBy("StockItemID", "month").agg(
+        units((F.col("edited") < F.col("closed")) & (latest | (F.col("replaced") >= F.col("closed")))).alias("units_at_close"),
+        units(latest).alias("units_now"),
+        units(latest & (F.col("known") >= F.col("closed"))).alias("late_units")).where("units_at_close <> units_now")
+
+
 # Reference SQL (DuckDB dialect); tests compare the operators above with it.
 _CURRENT_SQL = """
 WITH cur AS (
@@ -386,3 +412,22 @@ def stock_turnover(current: DataFrame, holdings: DataFrame, as_of=SNAPSHOT_DAY,
     return out.withColumn("turnover", turnover.cast("double")).withColumn(
         "days_on_hand",
         F.when(F.col("turnover") > 0, F.lit(float(window_days)) / F.col("turnover")))
+
+CLOSED_MONTH_RESTATEMENTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT StockItemTransactionID AS id, StockItemID, Quantity, LastEditedWhen AS edited,
+         CAST(date_trunc('month', TransactionOccurredWhen) AS DATE) AS month,
+         date_trunc('month', TransactionOccurredWhen) + INTERVAL 1 MONTH AS closed
+  FROM warehouse_stockitemtransactions
+), at_close AS (
+  SELECT v.id, v.month, v.edited FROM v JOIN v k ON k.id = v.id AND k.edited < v.closed
+  GROUP BY ALL HAVING max(k.edited) = v.edited
+), totals AS (
+  SELECT StockItemID, month, Quantity AS before, 0 AS now, 0 AS late FROM v JOIN at_close USING (id, month, edited)
+  UNION ALL
+  SELECT StockItemID, month, 0, Quantity, CASE WHEN first_known >= closed THEN Quantity ELSE 0 END
+  FROM v JOIN (SELECT id, max(edited) AS edited, min(edited) AS first_known FROM v GROUP BY id) USING (id, edited)
+)
+SELECT StockItemID, month, CAST(sum(before) AS BIGINT) AS units_at_close, CAST(sum(now) AS BIGINT) AS units_now,
+       CAST(sum(late) AS BIGINT) AS late_units
+FROM totals GROUP BY 1, 2 HAVING sum(before) <> sum(now)"""

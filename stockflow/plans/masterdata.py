@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import chains as CH
 from stockflow.operators import conform as CF
 from stockflow.operators import items as IT
+from stockflow.operators import references as R
 from stockflow.sources.sinks import qualified_name, replace_table, write_table
-from stockflow.sources.tables import Warehouse
+from stockflow.sources.tables import WAREHOUSE_TABLES, Warehouse
 
 
 def _write_pair(typed: DataFrame, quarantine: DataFrame, table: str) -> DataFrame:
@@ -68,3 +69,9 @@ def update_stock_items(spark: SparkSession, table: str, patch: DataFrame,
     current = spark.table(qualified_name(spark, table))
     updated = IT.apply_patch(current, patch, "StockItemID", list(columns))
     return replace_table(spark, table, updated)
+
+
+def broken_references(spark: SparkSession, base: str) -> DataFrame:
+    """Every key in the export's tables that points at a missing row."""
+    w = Warehouse(spark, base)
+    return R.broken_references({name: w.table(name) for name in WAREHOUSE_TABLES})

@@ -11,6 +11,7 @@ from stockflow.operators import coldroom as C
 from stockflow.operators import holdings as H
 from stockflow.operators import movements as M
 from stockflow.operators import sketches as K
+from stockflow.operators import tracing as T
 from stockflow.session import shared_dir
 from stockflow.sources.tables import Warehouse
 from stockflow.streaming.store import KeyedStore
@@ -150,3 +151,14 @@ def cold_room_sensor_gaps(spark: SparkSession, base: str) -> DataFrame:
 def cold_room_feed_health(spark: SparkSession, base: str) -> DataFrame:
     """Rows, unique, redelivered, late and null readings per sensor and day."""
     return C.feed_health(Warehouse(spark, base).warehouse_coldroomtemperatures)
+
+
+def recall_trace(spark: SparkSession, base: str, as_of=M.SNAPSHOT_DAY) -> DataFrame:
+    """The customers who got units of each supplier delivery."""
+    w = Warehouse(spark, base)
+    return T.recall_trace(w.warehouse_stockitemtransactions, w.warehouse_stockitemholdings, as_of)
+
+
+def closed_month_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Items and months whose movements changed after the month was closed."""
+    return M.closed_month_restatements(Warehouse(spark, base).warehouse_stockitemtransactions)

@@ -110,7 +110,7 @@ def ingest_movements(spark: SparkSession, source: str, output: str, checkpoint:
                     .join(fresh.select(*keys), keys, "left_anti")
                 rows = rows.unionByName(vanished.withColumn("_version", F.lit(version))
                                         .withColumn("_gone", F.lit(True)))
-            stores[name].merge(rows, version)
+            stores[name].merge(cut_lineage(rows), version)
 
     _run(_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
     current = stores["current"].read()
@@ -169,7 +169,7 @@ def hourly_reading_stats(spark: SparkSession, source: str, output: str, checkpoi
             "readings", "valid_readings", "min_temperature", "max_temperature",
             (F.col("_sum").cast("double") / F.col("valid_readings")).alias("avg_temperature"),
             F.lit(batch_id + 1).alias("_version"))
-        store.merge(rows, batch_id + 1)
+        store.merge(cut_lineage(rows), batch_id + 1)
 
     _run(stats, handle, checkpoint, available_now, output_mode="update")
     out = store.read()
@@ -213,7 +213,7 @@ def excursion_alerts(spark: SparkSession, source: str, output: str, checkpoint:
         if published is not None:  # alerts that are now part of another one, or none at all
             gone = concerned(published.where("not _gone"), "start_time").join(found.select("alert_id"), "alert_id", "left_anti")
             found = found.unionByName(gone.drop("_version").withColumn("_gone", F.lit(True)))
-        alerts.merge(found.withColumn("_version", F.lit(version)), version)
+        alerts.merge(cut_lineage(found.withColumn("_version", F.lit(version))), version)
 
     _run(_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
     latest = readings.read().agg((F.max("RecordedWhen") - F.expr(f"INTERVAL {settle_hours} HOURS")).alias("settled"))

@@ -1,14 +1,17 @@
 """A keyed table kept current by micro-batches, safe to replay.
 
-Each merge writes a complete new version of the table into its own folder,
-``<root>/v=<version>``, computed from the newest committed earlier version
-and the incoming rows.  A version counts once Spark's job commit has written
-its ``_SUCCESS`` marker.  A streaming query passes its batch id as the
-version, so a batch replayed after a restart recomputes the same version
-from the same inputs and overwrites it with identical rows: no row is lost
-and none is applied twice.  Merges do not depend on the order or grouping
-of batches, because each key keeps the row that is greatest (or least) by
-its version column.
+The rows are spread over a fixed number of buckets by a hash of their key.  A
+merge rewrites only the buckets that its rows fall into, below
+``<root>/v=<version>/_bucket=<bucket>``; every other bucket stays where an
+earlier version wrote it.  A version counts once Spark's job commit has written
+its ``_SUCCESS`` marker.  A streaming query passes its batch id as the version,
+so a batch replayed after a restart recomputes the same buckets from the same
+inputs: no row is lost and none is applied twice.  Merges do not depend on the
+order or grouping of batches, because each key keeps the row that is greatest
+(or least) by its version column.
+
+``<root>/layout/buckets=<number>`` holds an empty table with the columns, and
+tells later runs into how many buckets the table is cut.
 """
 
 from __future__ import annotations
@@ -25,19 +28,18 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write has committed, oldest first."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N of the folders ``<prefix>N`` in a folder, in ascending order."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
 
 
 def keep_one_per_key(df: DataFrame, key: list[str], order_col: str,
@@ -50,10 +52,14 @@ def keep_one_per_key(df: DataFrame, key: list[str], order_col: str,
 
 
 class KeyedStore:
-    """Current rows per key, stored as replay-safe versions under ``root``."""
+    """Current rows per key, stored in hash buckets under ``root``.
+
+    ``buckets`` holds for a new table; an existing one keeps its number.  Choose it so that
+    one bucket of the grown table fits a task.  Only one writer may merge at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str] | str,
-                 order_col: str, keep: str = "latest"):
+                 order_col: str, keep: str = "latest", buckets: int = 16):
         if keep not in ("latest", "earliest"):
             raise ValueError("keep must be 'latest' or 'earliest'")
         self.spark = spark
@@ -61,25 +67,69 @@ class KeyedStore:
         self.key = [key] if isinstance(key, str) else list(key)
         self.order_col = order_col
         self.keep = keep
+        self.buckets = buckets
+        self._own: set[int] = set()  # versions that this object wrote, which it may remove again
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:0{VERSION_DIGITS}d}"
 
     def versions(self) -> list[int]:
-        return committed_versions(self.spark, self.root)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` if given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self.path(vs[-1])) if vs else None
+        """Versions whose write has committed, oldest first."""
+        return [v for v in _numbered_folders(self.spark, self.root, "v=") if _committed(self.spark, self.path(v))]
+
+    def _layout(self) -> str | None:
+        """The folder that tells columns and number of buckets, if the table exists."""
+        for n in _numbered_folders(self.spark, f"{self.root}/layout", "buckets="):
+            if _committed(self.spark, folder := f"{self.root}/layout/buckets={n}"):
+                self.buckets = n
+                return folder
+        return None
+
+    def bucket_versions(self, before: int | None = None) -> dict[int, int]:
+        """For each bucket with rows, the newest version (older than ``before`` if given) that wrote it."""
+        return {b: v for v in self.versions() if before is None or v < before
+                for b in _numbered_folders(self.spark, self.path(v), "_bucket=")}
+
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The table after its newest version (older than ``before`` if given), or some of its buckets."""
+        layout = self._layout()
+        if layout is None or not any(before is None or v < before for v in self.versions()):
+            return None
+        paths = [f"{self.path(v)}/_bucket={b}" for b, v in self.bucket_versions(before).items()
+                 if buckets is None or b in buckets]
+        empty = self.spark.read.parquet(layout)
+        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def merge(self, rows: DataFrame, version: int | None = None) -> int:
-        """Write version ``version`` = previous version merged with ``rows``."""
+        """Write version ``version``: the buckets that ``rows`` fall into, merged with them.
+
+        ``rows`` are read twice, for their buckets and for the merge; cut their lineage
+        first if they cost much.
+        """
         if version is None:
-            vs = self.versions()
-            version = (vs[-1] + 1) if vs else 1
-        previous = self.read(before=version)
+            version = max(self.versions(), default=0) + 1
+        if self._layout() is None:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/layout/buckets={self.buckets}")
+        bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.key]), F.lit(self.buckets)).cast("int")
+        previous = None
+        if self.bucket_versions(before=version):
+            touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+            previous = self.read(before=version, buckets=touched)
         combined = rows if previous is None else previous.unionByName(rows)
-        current = keep_one_per_key(combined, self.key, self.order_col, self.keep)
-        current.write.mode("overwrite").parquet(self.path(version))
+        # Dealt by bucket first, so that the rows are shuffled once and a bucket is one file.
+        dealt = combined.withColumn("_bucket", bucket).repartition("_bucket")
+        keep_one_per_key(dealt, ["_bucket", *self.key], self.order_col, self.keep) \
+            .write.mode("overwrite").partitionBy("_bucket").parquet(self.path(version))
+        self._own.add(version)
+        self._remove_replaced(version)
         return version
+
+    def _remove_replaced(self, version: int) -> None:
+        """Remove versions written by this object that neither this version nor a replay of it reads."""
+        needed = {version, *self.bucket_versions().values(), *self.bucket_versions(before=version).values()}
+        # The newest earlier version stays in any case: it shows that the table existed.
+        needed |= set([v for v in self.versions() if v < version][-1:])
+        for old in sorted(v for v in self._own if v < version and v not in needed):
+            fs, folder = _fs(self.spark, self.path(old))
+            fs.delete(folder, True)
+            self._own.discard(old)

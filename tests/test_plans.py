@@ -29,9 +29,9 @@ JOBS = {
         "slow_moving_items", "approx_distinct_customers_per_item", "approx_top_selling_items",
         "stocktake_variance", "stock_valuation", "cold_room_excursions",
         "cold_room_sensor_gaps", "cold_room_feed_health", "cover_below_lead_time",
-        "stock_turnover")},
+        "stock_turnover", "recall_trace", "closed_month_restatements")},
     **{n: getattr(masterdata, n) for n in (
-        "bill_to_root_resolution", "backorder_chain_roots", "duplicate_item_names")},
+        "bill_to_root_resolution", "backorder_chain_roots", "duplicate_item_names", "broken_references")},
     **{n: getattr(planning, n) for n in (
         "demand_forecast", "receipt_date_prediction", "item_demand_clusters",
         "replenishment_plan")},

@@ -67,6 +67,39 @@ def test_replayed_batch_changes_nothing(spark, scratch, sf0001):
     assert _rows(store.read()) == first == _rows(M.current_versions(table))
 
 
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder)
+            for f in names if f.endswith(".parquet")}
+
+
+def test_merge_writes_touched_buckets_only(spark, scratch):
+    root = os.path.join(scratch, "s")
+    store = KeyedStore(spark, root, "k", "edited", buckets=8)
+    rows = spark.range(400).selectExpr("id AS k", "1 AS edited", "'first' AS text")
+    assert store.read() is None
+    store.merge(rows.limit(0))
+    assert store.read().count() == 0
+    store.merge(rows)
+    before, where = _files(root), store.bucket_versions()
+    assert len(where) == 8
+    later = KeyedStore(spark, root, "k", "edited", buckets=5)  # a later run; the table keeps its eight buckets
+    later.merge(spark.sql("SELECT 7L AS k, 2 AS edited, 'second' AS text"))
+    changed = {b for b, v in later.bucket_versions().items() if v != where[b]}
+    assert len(changed) == 1
+    assert len(_files(root).keys() - before.keys()) == 1
+    assert before.items() <= _files(root).items()  # what another run wrote is neither changed nor removed
+    assert {tuple(r) for r in later.read().collect()} == {(k, 1, "first") for k in range(400) if k != 7} | {(7, 2, "second")}
+
+
+def test_replaced_versions_are_removed(spark, scratch):
+    store = KeyedStore(spark, os.path.join(scratch, "s"), "k", "edited", buckets=2)
+    for i in range(1, 6):
+        store.merge(spark.range(50).selectExpr("id AS k", f"{i} AS edited"))
+    assert store.versions() == [4, 5]  # the last but one is kept for a replay of the last
+    store.merge(spark.range(50).selectExpr("id AS k", "9 AS edited"), 5)
+    assert {tuple(r) for r in store.read().collect()} == {(k, 9) for k in range(50)}
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_reading_streams_match_batch(spark, request, scratch, scale):
     base = request.getfixturevalue(scale)
