@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import allocation as A
 from stockflow.operators import ledger as L
 from stockflow.operators import orders as O
+from stockflow.operators import substitutes as SU
 from stockflow.sources.tables import Warehouse
 
 # Names under which the ledger is published for SQL users.
@@ -153,3 +154,10 @@ def reorder_level_review(spark: SparkSession, base: str) -> DataFrame:
     """Reorder levels against the demand of all past lead times."""
     w = Warehouse(spark, base)
     return A.reorder_level_review(w.warehouse_stockitemholdings, w.warehouse_stockitems, w.warehouse_stockitemtransactions)
+
+
+def item_substitutes(spark: SparkSession, base: str, best: int = 5) -> DataFrame:
+    """Items in stock that customers would most likely accept for those that run short."""
+    w = Warehouse(spark, base)
+    return SU.item_substitutes(first_shortfall_date(spark, base), w.warehouse_stockitemholdings, w.warehouse_stockitems,
+                               w.sales_orderlines, w.sales_orders, best)
