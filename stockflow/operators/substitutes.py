@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.session import cut_lineage
+
 
 def _words(items: DataFrame) -> DataFrame:
     """The words of three letters and more in each item's name; a word of many items weighs less."""
@@ -28,7 +30,7 @@ def item_substitutes(short: DataFrame, holdings: DataFrame, items: DataFrame, so
     sizes = traits.groupBy("CustomerID", "word").agg((1 / F.log1p(F.count(F.lit(1)))).alias("few"))
     traits = traits.join(sizes, ["CustomerID", "word"]).select("CustomerID", "word", "StockItemID", (F.col("rare") * F.col("few")).alias("weight"))
     length = traits.groupBy("StockItemID").agg(F.sum("weight").alias("length"))
-    wanted = short.select("StockItemID").distinct()
+    wanted = cut_lineage(short.select("StockItemID").distinct())  # used twice, and often costly to find
     offered = holdings.where("QuantityOnHand > 0").join(wanted, "StockItemID", "left_anti") \
         .select(F.col("StockItemID").alias("SubstituteID"), "QuantityOnHand")
     others = traits.select("CustomerID", "word", F.col("StockItemID").alias("SubstituteID")).join(offered.select("SubstituteID"), "SubstituteID")

@@ -83,6 +83,8 @@ class KeyedStore:
             if _committed(self.spark, folder := f"{self.root}/layout/buckets={n}"):
                 self.buckets = n
                 return folder
+        if self.versions():
+            raise ValueError(f"{self.root} holds a table without buckets; merge its newest version into a store in a new folder")
         return None
 
     def bucket_versions(self, before: int | None = None) -> dict[int, int]:

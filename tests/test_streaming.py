@@ -91,6 +91,13 @@ def test_merge_writes_touched_buckets_only(spark, scratch):
     assert {tuple(r) for r in later.read().collect()} == {(k, 1, "first") for k in range(400) if k != 7} | {(7, 2, "second")}
 
 
+def test_table_without_buckets_is_not_taken_for_an_empty_one(spark, scratch):
+    spark.range(3).selectExpr("id AS k", "1 AS edited").write.parquet(os.path.join(scratch, "v=000000000001"))
+    store = KeyedStore(spark, scratch, "k", "edited")
+    with pytest.raises(ValueError, match="without buckets"):
+        store.merge(spark.range(3).selectExpr("id AS k", "2 AS edited"))
+
+
 def test_replaced_versions_are_removed(spark, scratch):
     store = KeyedStore(spark, os.path.join(scratch, "s"), "k", "edited", buckets=2)
     for i in range(1, 6):
