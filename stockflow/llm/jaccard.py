@@ -7,6 +7,10 @@ leaves no trace in the difference of their sketches, and at most d bits differ.
 The sketch is cut into more than d blocks; by the pigeonhole principle some
 blocks are equal.  Documents that share an equal block are brought together and
 their sets compared exactly.  No similar pair can be missed.
+
+Below ``SKETCHED`` percent so many shingles may differ that a block holds only about three,
+which a passage that many documents quote soon fills by chance.  There the rarest shingles
+of each set take the place of the blocks: two similar sets share one of them.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ BLOCK_BITS = 1 << 32   # so many that two shingles hardly ever share one
 GROUP_SHINGLES = 400_000  # shingles of the documents compared in one go, about
 GROUP_DOCS = 1000
 UNPACKED = 100         # texts that are unpacked at once
+SKETCHED = 90          # least percentage of similarity at which sketches tell sets apart
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -127,6 +132,55 @@ def _sketch_blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, "key BIGINT, node BIGINT")
 
 
+def sampled_shingles(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """The shingles by which a set is looked up, and how many of them a similar set holds at least.
+
+    A similar set lacks at most (100 - ``percent``) % of the shingles.  So of any
+    larger sample, which is drawn by the shingles' own numbers, it holds some.  A set of which
+    the sample happens to be too small is looked up by all its shingles too, under other numbers,
+    to find similar sets with the same bad luck.
+    """
+    lacking = len(shingles) * (100 - percent) // 100
+    sample = shingles[shingles % np.uint64(100) < np.uint64(2 * (100 - percent))]
+    if len(sample) > lacking:
+        return [(sample, len(sample) - lacking)]
+    return [(sample, 1), (mix(shingles), len(shingles) - lacking)]
+
+
+def _shingle_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key``, ``node`` and ``least`` for the sampled shingles of each set; a task writes equal sets once."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for a, b in slices(batch.column(2)):
+                sets = {_set_number(s): s for s in shingle_sets(batch.column(2).slice(a, b - a), words) if len(s)}
+                new = [(n, *part) for n, s in sets.items() if n not in seen for part in sampled_shingles(s, percent)]
+                seen.update(sets)
+                if new:
+                    nodes, keys, least = zip(*new)
+                    sizes = [len(k) for k in keys]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
+                         pa.array(np.repeat(np.array(least, np.int64), sizes))], names=["key", "node", "least"])
+
+    return docs.mapInArrow(spread, "key BIGINT, node BIGINT, least BIGINT")
+
+
+def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest sampled shingles of each set (``key``, ``node``); two similar sets have at least one in common.
+
+    Only shingles that another set holds too matter, and a set with fewer than ``least`` of
+    them is similar to none.  In an order that is the same for all sets, at least ``least`` - 1 shingles
+    follow the first common one, in either set of a pair, so the last ones need not be looked up.
+    """
+    same, own = Window.partitionBy("key"), Window.partitionBy("node", "least")
+    shared = _shingle_rows(docs, words, percent).select(
+        "*", F.count(F.lit(1)).over(same).alias("times"), F.min("node").over(same).alias("low"),
+        F.max("node").over(same).alias("high")).where("low < high").select("key", "node", "least", "times").distinct()
+    return shared.withColumn("place", F.row_number().over(own.orderBy("times", "key"))) \
+        .withColumn("shared", F.count(F.lit(1)).over(own)).where("place <= shared - least + 1").select("key", "node")
+
+
 def _compare(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the similar sets, as a forest: one less than the sets of each component."""
     sizes = np.array([len(s) for s in sets])
@@ -211,7 +265,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     that has another id.
 
     Equal sets are folded into one node first, so a large group of copies
-    costs one comparison.  Documents that share a block of their sketches form
+    costs one comparison.  Documents that share a block of their sketches, or a rare shingle, form
     a family; its members of similar size are compared with each other in parts of
     bounded size, each part with each other part in a task of its own.
     """
@@ -220,9 +274,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     rows = cut_lineage(_with_sets(source, words))
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("d")).select("node", "d.*")
-    # Each set is tied to the smallest one that has the same block, which is often the same for many blocks.
-    same_block = Window.partitionBy("key").orderBy("node")
-    near = _sketch_blocks(source, words, percent).withColumn("low", F.first("node").over(same_block)) \
+    # Each set is tied to the smallest one that has the same key, which is often the same for many keys.
+    same_key = Window.partitionBy("key").orderBy("node")
+    keys = _sketch_blocks(source, words, percent) if percent >= SKETCHED else _rare_shingles(source, words, percent)
+    near = keys.withColumn("low", F.first("node").over(same_key)) \
         .where("low < node").select("low", "node")
     families = connected_components(near, "low", "node")
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())

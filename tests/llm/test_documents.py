@@ -225,3 +225,20 @@ def test_empty_tables(spark):
                    sentences.drop_repeated_sentences(none), quality.keep_good(none), mixing.assign_positions(none),
                    pieces.encode_texts(none, vocabulary), toxicity.judge_toxicity(none, none.withColumn("toxic", F.lit(1)))):
         assert result.count() == 0
+
+
+def test_similar_sets_share_a_rare_shingle_but_quoting_ones_do_not(spark):
+    """Made-up texts: 60 that quote one passage, and copies with a few words changed."""
+    passage = " ".join(f"quoted{i}" for i in range(40))
+    texts = [" ".join([*(f"own{i}x{j}" for j in range(60)), passage]) for i in range(60)]
+    texts += [t.replace("x20", "changed") for t in texts[:9]] + ["a b c d e f", "a b c d e f g"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").withColumn("text_hash", F.xxhash64("text"))
+    source = docs.select("doc_id", "text_hash", "text")
+    keys = jaccard._rare_shingles(source, 5, 80)
+    names = {r.node: r.doc_id for r in jaccard._with_sets(source, 5).collect()}
+    groups = {}
+    for r in keys.collect():
+        groups.setdefault(r.key, set()).add(names[r.node])
+    pairs = {p for g in groups.values() for p in itertools.combinations(sorted(g), 2)}
+    assert {(i, 60 + i) for i in range(9)} <= pairs
+    assert len({x for p in pairs for x in p}) < 30
