@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 
 from stockflow.plans import inventory
-from stockflow.sources.csv_folder import csv_folder_load
+from stockflow.sources.csv_folder import csv_folder_load, read_export_csv
 from stockflow.sources.tables import WAREHOUSE_SCHEMAS, read_table
 
 TABLES = ("warehouse_stockitemholdings", "warehouse_stockitems", "sales_orders", "sales_orderlines",
@@ -39,3 +39,20 @@ def test_loaded_tables_are_typed(spark, sf001, tmp_path):
         assert name in WAREHOUSE_SCHEMAS and typed.dtypes == given.dtypes
     typed, given = (read_table(spark, b, "purchasing_purchaseorders") for b in ("catalog:loaded_types", sf001))
     assert not typed.exceptAll(given).count() and not given.exceptAll(typed).count()
+
+
+def test_many_tasks_read_a_large_file(spark, tmp_path):
+    """Made-up rows with quotes, separators and blanks; a line break in one value leaves the file to one task."""
+    rows = [[str(i), f' "{i}"; é ', "" if i % 3 else "NULL"] for i in range(5000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, last, shared in (("plain", "end", True), ("broken", 'two\n"lines"', False)):
+            given = [*rows, ["5000", last, " "]]
+            with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+                csv.writer(file, delimiter=";", lineterminator="\r\n").writerows([["Key", "Text", "Last"], *given])
+            table = read_export_csv(spark, str(tmp_path / f"{name}.csv"))
+            assert table.columns == ["Key", "Text", "Last"]
+            assert sorted(map(list, table.collect())) == sorted(given)
+            assert (table.rdd.getNumPartitions() > 1) == shared
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
