@@ -25,16 +25,30 @@ def same_document(a: DataFrame, b: DataFrame) -> Column:
     return (a["text_hash"] == b["text_hash"]) & a["doc_id"].eqNullSafe(b["doc_id"])
 
 
-def merged(spans: DataFrame) -> DataFrame:
-    """Join ranges of a document that overlap or touch; ``earlier_doc_id`` is the smallest named by a part."""
-    inside = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
+def merged(spans: DataFrame, *apart: str) -> DataFrame:
+    """Join ranges of a document that overlap or touch; ``earlier_doc_id`` is the smallest named by a part.
+
+    Ranges that differ in the columns ``apart`` are not joined.
+    """
+    document = [*apart, "doc_id", "text_hash"]
+    inside = Window.partitionBy(*document).orderBy("start", "end")
     before = F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
     return opened.withColumn("range", F.sum("opens").over(inside.rowsBetween(Window.unboundedPreceding, 0))) \
-        .groupBy("doc_id", "text_hash", "range").agg(
+        .groupBy(*document, "range").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("earlier_doc_id").alias("earlier_doc_id")).drop("range")
 
 
+def with_first(runs: DataFrame, *same: str) -> DataFrame:
+    """Places for which an earlier one has equal columns ``same``, with the first one's ``earlier_doc_id``.
+
+    Earlier is meant as in :func:`repeated_runs`.
+    """
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "start")
+    return runs.withColumn("first", F.min(place).over(Window.partitionBy(*same))).where(place > F.col("first")) \
+        .withColumn("earlier_doc_id", F.col("first.doc_id")).drop("first")
+
+
 def repeated_runs(runs: DataFrame) -> DataFrame:
     """Ranges whose hash ``run`` also belongs to an earlier range, joined; ``earlier_doc_id`` has the first one.
 

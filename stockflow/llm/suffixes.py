@@ -8,6 +8,9 @@ sorted twice, by the words ahead and by the words behind, each time over the who
 table.  No other place has more words in common with one, on that side, than its
 neighbours there.  So the two numbers bound the passages that can be repeated
 around a place, and only those are looked up, whole, by their hash.
+
+Passages are looked up near the smallest hash of a few words in them.  Neighbouring
+passages mostly have it in common, so they travel as one row and are joined again on the spot.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.spans import identified, remove_spans, repeated_runs, same_document
+from stockflow.llm.spans import identified, merged, remove_spans, same_document, with_first
 from stockflow.llm.words import range_hashes, runs_of, slices, text_bytes, word_hashes, word_spans
 from stockflow.session import cut_lineage
 
@@ -134,7 +137,13 @@ def _alike(sorted_places: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, words: int, gram: int) -> DataFrame:
-    """Every range of ``words`` words that the neighbours in ``alike`` leave possible, with its hash as ``run``."""
+    """Every range of ``words`` words that the neighbours in ``alike`` leave possible.
+
+    Ranges that begin at ``start`` and at the words after it are one row, with their
+    hashes in ``runs``, as long as ``gram``, the smallest hash of a few words in them, is the same.
+    """
+    width = words - gram + 1
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -154,13 +163,29 @@ def _windows(docs: DataFrame, words: int, gram: int) -> DataFrame:
                 np.add.at(opened, first[first < stop], 1)
                 np.add.at(opened, stop[first < stop], -1)
                 start = np.flatnonzero(np.cumsum(opened))
+                if not len(start):
+                    continue
+                grams = np.lib.stride_tricks.sliding_window_view(runs_of(hashes, gram), width)
+                least = np.concatenate([grams[start[i:i + (1 << 18)]].min(axis=1) for i in range(0, len(start), 1 << 18)])
                 row = np.searchsorted(ends, start, side="right")
-                own = (start - (ends - counts)[row]).astype(np.int32)
+                apart = (np.diff(start) != 1) | (np.diff(row) != 0) | (least[1:] != least[:-1])
+                head = np.concatenate([[0], np.flatnonzero(apart) + 1])
+                runs = pa.array(range_hashes(hashes, start, start + words).view(np.int64))
+                row, own = row[head], (start - (ends - counts)[row])[head]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)), pa.array(own), pa.array(own + np.int32(words)),
-                     pa.array(range_hashes(hashes, start, start + words).view(np.int64))], names=["doc_id", "text_hash", "start", "end", "run"])
+                    [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)), pa.array(own.astype(np.int32)),
+                     pa.array(least[head].view(np.int64)), pa.ListArray.from_arrays(pa.array(np.append(head, len(start)).astype(np.int32)), runs)],
+                    names=["doc_id", "text_hash", "start", "gram", "runs"])
+
+    return docs.mapInArrow(windows, "doc_id BIGINT, text_hash BIGINT, start INT, gram BIGINT, runs ARRAY<BIGINT>")
+
 
-    return docs.mapInArrow(windows, "doc_id BIGINT, text_hash BIGINT, start INT, end INT, run BIGINT")
+def _repeated(windows: DataFrame, words: int) -> DataFrame:
+    """The ranges in ``windows`` that an earlier place holds too, joined."""
+    each = windows.repartition("gram").select("doc_id", "text_hash", "start", "gram", F.posexplode("runs").alias("offset", "run")) \
+        .select("doc_id", "text_hash", "gram", "run", (F.col("start") + F.col("offset")).alias("start"))
+    later = with_first(each, "gram", "run").withColumn("end", F.col("start") + words)
+    return merged(merged(later, "gram").drop("gram"))
 
 
 def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,
@@ -186,7 +211,7 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,
     alike = found.unionByName(across).where("common is not null") \
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("at", "back", "common")).alias("alike"))
     open_docs = source.join(alike, same_document(source, alike)).select(source["doc_id"], source["text_hash"], "text", "alike")
-    return repeated_runs(_windows(open_docs, words, gram))
+    return _repeated(_windows(open_docs, words, gram), words)
 
 
 def drop_repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM,

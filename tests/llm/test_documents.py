@@ -101,6 +101,16 @@ def test_passages_that_end_in_a_common_line(spark):
     assert sorted((r.doc_id, r.start, r.end, r.earlier_doc_id) for r in found) == [(i, 30, 85, i - 150) for i in range(150, 300)]
 
 
+def test_neighbouring_passages_travel_as_one_row(spark):
+    text = " ".join(prose(77, 3000))
+    docs = spark.createDataFrame([(1, text), (2, "before it " + text)], "doc_id BIGINT, text STRING").withColumn("text_hash", F.xxhash64("text"))
+    everywhere = docs.withColumn("alike", F.expr("array(named_struct('at', 0, 'back', false, 'common', 4000))"))
+    windows = suffixes._windows(everywhere, 50, 8).cache()
+    assert windows.select(F.sum(F.size("runs"))).first()[0] == 2951 + 2953
+    assert windows.count() < 600
+    assert [tuple(r)[2:] for r in suffixes._repeated(windows, 50).collect()] == [(2, 3002, 1)]
+
+
 def test_sentences_find_the_shared_passage(docs):
     found = {r.doc_id: r for r in sentences.repeated_sentences(docs).collect() if r.doc_id in range(30, 41)}
     assert found.keys() == {31, 32, 33} and all(r.earlier_doc_id == 30 for r in found.values())
