@@ -55,6 +55,14 @@ def test_equals_brute_force(spark):
     assert {(r[0], r[1], r[2], round(r[3], 6), r[4], r[5]) for r in got} == expected
 
 
+def test_large_buyers_are_matched_by_kind(spark):
+    names, sales = shop(spark, 3)
+    sales = sorted({*sales, *((500, i) for i in names), *((501, i) for i in names if i % 3)})  # two made-up customers who buy nearly all
+    short = spark.createDataFrame([(i,) for i in (2, 8, 9, 33)], "StockItemID BIGINT")
+    one_by_one, by_kind, mixed = (sorted(map(tuple, item_substitutes(short, *tables(spark, names, sales), crowd=n).collect())) for n in (10**6, 0, 6))
+    assert len(one_by_one) == 20 and one_by_one == by_kind == mixed
+
+
 def test_held_out_purchases_are_found_better_than_by_popularity(spark):
     names, sales = shop(spark, 2)
     hidden = set(random.Random(5).sample(sales, len(sales) // 5))
