@@ -42,17 +42,33 @@ def test_loaded_tables_are_typed(spark, sf001, tmp_path):
 
 
 def test_many_tasks_read_a_large_file(spark, tmp_path):
-    """Made-up rows with quotes, separators and blanks; a line break in one value leaves the file to one task."""
+    """Made-up rows with quotes, separators and blanks; one value of the second file holds a line break."""
     rows = [[str(i), f' "{i}"; é ', "" if i % 3 else "NULL"] for i in range(5000)]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        for name, last, shared in (("plain", "end", True), ("broken", 'two\n"lines"', False)):
+        for name, last in (("plain", "end"), ("broken", 'two\n"lines"')):
             given = [*rows, ["5000", last, " "]]
             with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
                 csv.writer(file, delimiter=";", lineterminator="\r\n").writerows([["Key", "Text", "Last"], *given])
             table = read_export_csv(spark, str(tmp_path / f"{name}.csv"))
             assert table.columns == ["Key", "Text", "Last"]
             assert sorted(map(list, table.collect())) == sorted(given)
-            assert (table.rdd.getNumPartitions() > 1) == shared
+            assert table.rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_line_breaks_across_blocks_of_a_file(spark, tmp_path):
+    """Made-up values with every kind of line break; one is longer than several blocks of the file."""
+    values = ["a\r\nb", "\n", '"\r\n";"\n', "x\ry", "plain", "", 'q"', "\n\n;\r\n", " é\n "]
+    given = [[str(i), values[i % 9], values[i * 7 % 9 - 1]] for i in range(900)]
+    given[400][1] = 'long;"line"\r\n' * 900
+    with open(tmp_path / "t.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, delimiter=";", lineterminator="\r\n").writerows([["Key", "Text", "Last"], *given])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert sorted(map(list, read_export_csv(spark, str(tmp_path / "t.csv")).collect())) == sorted(given)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
