@@ -20,6 +20,7 @@ from stockflow.session import cut_lineage
 from stockflow.streaming.store import KeyedStore
 
 ISSUE_TYPE = 10
+BUCKET_BYTES = 16 << 20  # of arriving files, for each bucket of the movement stores
 
 
 def _stream(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
@@ -38,17 +39,24 @@ def _run(query_df: DataFrame, handler, checkpoint: str, available_now: bool,
     return query
 
 
-def movement_stores(spark: SparkSession, output: str) -> dict[str, KeyedStore]:
-    """The stores written by :func:`ingest_movements` under ``output``."""
+def movement_stores(spark: SparkSession, output: str, buckets: int = 16) -> dict[str, KeyedStore]:
+    """The stores written by :func:`ingest_movements` under ``output``; ``buckets`` holds for new ones."""
     return {
         "current": KeyedStore(spark, f"{output}/current", "StockItemTransactionID",
-                              "LastEditedWhen", "latest"),
-        "item_net": KeyedStore(spark, f"{output}/item_net", "StockItemID", "_version"),
+                              "LastEditedWhen", "latest", buckets),
+        "item_net": KeyedStore(spark, f"{output}/item_net", "StockItemID", "_version", buckets=buckets),
         "daily_issues": KeyedStore(spark, f"{output}/daily_issues", ["StockItemID", "day"],
-                                   "_version"),
+                                   "_version", buckets=buckets),
     }
 
 
+def _buckets_for(spark: SparkSession, source: str) -> int:
+    """One bucket for every ``BUCKET_BYTES`` that have arrived, 16 at least."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max(16, files.getContentSummary(path).getLength() // BUCKET_BYTES)
+
+
 def item_net_movements(current: DataFrame) -> DataFrame:
     """Movements, net quantity and latest occurrence per item."""
     return current.groupBy("StockItemID").agg(
@@ -65,52 +73,25 @@ def daily_item_issues(current: DataFrame) -> DataFrame:
         (-F.sum("Quantity")).cast("bigint").alias("issued_units"))
 
 
-def _touched_keys(new_rows: DataFrame, previous: DataFrame | None, key: str,
-                  derive_key) -> DataFrame:
-    """Keys of a derived table affected by new rows: their own and the ones
-    their earlier versions counted towards (a correction may move a row)."""
-    keys = derive_key(new_rows)
-    if previous is not None:
-        replaced = previous.join(new_rows.select(key).distinct(), key, "left_semi")
-        keys = keys.unionByName(derive_key(replaced))
-    return keys.distinct()
-
-
 def ingest_movements(spark: SparkSession, source: str, output: str, checkpoint: str,
                      max_files: int = 1, available_now: bool = True) -> dict[str, DataFrame]:
     """Keep current movements, per-item nets and daily issues up to date.
 
-    Per micro-batch: merge the rows into the current-version store, then
-    recompute the per-item and per-day rows only for the keys the batch
-    touched (including keys that a corrected row moved away from) and merge
-    them into their own stores.  Returns the three tables as they stand.
+    Per micro-batch: merge the rows into the current-version store, then total
+    its movements per item and per day and put the totals in place of the
+    earlier ones.  So a correction also leaves the item and day that it moved
+    away from.  Returns the three tables as they stand.
     """
-    stores = movement_stores(spark, output)
+    stores = movement_stores(spark, output, _buckets_for(spark, source))
     schema = spark.read.parquet(source).schema
 
     def handle(batch: DataFrame, batch_id: int):
         version = batch_id + 1
-        previous = stores["current"].read(before=version)
         stores["current"].merge(batch, version)
         current = stores["current"].read()
-        for name, derive, keys in (
-                ("item_net", item_net_movements, ["StockItemID"]),
-                ("daily_issues", daily_item_issues, ["StockItemID", "day"])):
-            def derive_key(df, keys=keys):
-                return df.select("StockItemID",
-                                 F.to_date("TransactionOccurredWhen").alias("day")) \
-                    .select(*keys)
-            touched = _touched_keys(batch, previous, "StockItemTransactionID", derive_key)
-            fresh = derive(current).join(touched, keys, "left_semi")
-            rows = fresh.withColumn("_version", F.lit(version)).withColumn("_gone", F.lit(False))
-            old = stores[name].read(before=version)
-            if old is not None:
-                # Keys whose rows all moved away get a tombstone.
-                vanished = old.filter(~F.col("_gone")).join(touched, keys, "left_semi") \
-                    .join(fresh.select(*keys), keys, "left_anti")
-                rows = rows.unionByName(vanished.withColumn("_version", F.lit(version))
-                                        .withColumn("_gone", F.lit(True)))
-            stores[name].merge(cut_lineage(rows), version)
+        for name, totals in (("item_net", item_net_movements), ("daily_issues", daily_item_issues)):
+            # Tables of earlier runs have these two columns, and rows that are gone.
+            stores[name].replace(totals(current).withColumn("_version", F.lit(version)).withColumn("_gone", F.lit(False)), version)
 
     _run(_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
     current = stores["current"].read()

@@ -11,7 +11,8 @@ order or grouping of batches, because each key keeps the row that is greatest
 (or least) by its version column.
 
 ``<root>/layout/buckets=<number>`` holds an empty table with the columns, and
-tells later runs into how many buckets the table is cut.
+tells later runs into how many buckets the table is cut.  ``<root>/whole/v=<version>``
+marks a version that replaced the whole table, so older buckets no longer count.
 """
 
 from __future__ import annotations
@@ -47,8 +48,9 @@ def keep_one_per_key(df: DataFrame, key: list[str], order_col: str,
     """One row per key: greatest (``latest``) or least (``earliest``) ``order_col``."""
     cols = [c for c in df.columns if c not in key]
     pick = F.max_by if keep == "latest" else F.min_by
-    return df.groupBy(*key).agg(pick(F.struct(*cols), F.col(order_col)).alias("_row")) \
-        .select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
+    # Column by column, as Spark can then aggregate numbers and times by hash, without sorting.
+    # All columns come from the same row: each compares the same values in the same order.
+    return df.groupBy(*key).agg(*[pick(F.col(c), F.col(order_col)).alias(c) for c in cols]).select(*df.columns)
 
 
 class KeyedStore:
@@ -89,7 +91,9 @@ class KeyedStore:
 
     def bucket_versions(self, before: int | None = None) -> dict[int, int]:
         """For each bucket with rows, the newest version (older than ``before`` if given) that wrote it."""
-        return {b: v for v in self.versions() if before is None or v < before
+        versions = [v for v in self.versions() if before is None or v < before]
+        whole = set(_numbered_folders(self.spark, f"{self.root}/whole", "v=")).intersection(versions)
+        return {b: v for v in versions if v >= max(whole, default=v)
                 for b in _numbered_folders(self.spark, self.path(v), "_bucket=")}
 
     def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
@@ -110,21 +114,38 @@ class KeyedStore:
         """
         if version is None:
             version = max(self.versions(), default=0) + 1
-        if self._layout() is None:
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/layout/buckets={self.buckets}")
-        bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.key]), F.lit(self.buckets)).cast("int")
+        self._make_layout(rows)
         previous = None
         if self.bucket_versions(before=version):
-            touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+            touched = {r[0] for r in rows.select(self._bucket()).distinct().collect()}
             previous = self.read(before=version, buckets=touched)
         combined = rows if previous is None else previous.unionByName(rows)
-        # Dealt by bucket first, so that the rows are shuffled once and a bucket is one file.
-        dealt = combined.withColumn("_bucket", bucket).repartition("_bucket")
-        keep_one_per_key(dealt, ["_bucket", *self.key], self.order_col, self.keep) \
-            .write.mode("overwrite").partitionBy("_bucket").parquet(self.path(version))
+        # Dealt by bucket first, so that the rows are shuffled once.
+        self._write(keep_one_per_key(self._dealt(combined), ["_bucket", *self.key], self.order_col, self.keep), version)
+        return version
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Write version ``version`` as the whole table; ``rows`` have each key once."""
+        self._make_layout(rows)
+        fs, mark = _fs(self.spark, f"{self.root}/whole/v={version:0{VERSION_DIGITS}d}")
+        fs.mkdirs(mark)  # counts once the version has committed
+        self._write(self._dealt(rows), version)
+
+    def _make_layout(self, rows: DataFrame) -> None:
+        if self._layout() is None:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/layout/buckets={self.buckets}")
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``_bucket``, each bucket in a task of its own, which writes one file."""
+        return rows.withColumn("_bucket", self._bucket()).repartitionById(self.buckets, "_bucket")
+
+    def _write(self, dealt: DataFrame, version: int) -> None:
+        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(self.path(version))
         self._own.add(version)
         self._remove_replaced(version)
-        return version
 
     def _remove_replaced(self, version: int) -> None:
         """Remove versions written by this object that neither this version nor a replay of it reads."""

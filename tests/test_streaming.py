@@ -134,3 +134,22 @@ def test_alerts_survive_stops_and_late_readings(spark, request, scratch, scale,
         got = jobs.excursion_alerts(spark, source, out, ckpt, max_files=2)
     assert_matches(got, base, C.COLD_ROOM_EXCURSION_ALERTS_SQL)
     assert got.count() > 0
+
+
+def test_a_replaced_table_holds_nothing_older(spark, scratch):
+    store = KeyedStore(spark, os.path.join(scratch, "s"), "k", "edited", buckets=8)
+    store.merge(spark.range(50).selectExpr("id AS k", "1 AS edited"), 1)
+    for _ in range(2):  # the second time as after a restart
+        store.replace(spark.range(1).selectExpr("id AS k", "2 AS edited"), 2)
+        assert [tuple(r) for r in store.read().collect()] == [(0, 2)]  # also where the new rows leave a bucket empty
+    assert store.read(before=2).count() == 50
+    store.merge(spark.range(7, 9).selectExpr("id AS k", "3 AS edited"), 3)
+    assert {tuple(r) for r in store.read().collect()} == {(0, 2), (7, 3), (8, 3)}
+
+
+def test_more_arrivals_get_more_buckets(spark, scratch, monkeypatch):
+    source = os.path.join(scratch, "source")
+    spark.range(20000).write.parquet(source)
+    assert jobs._buckets_for(spark, source) == 16
+    monkeypatch.setattr(jobs, "BUCKET_BYTES", 1000)
+    assert jobs._buckets_for(spark, source) > 16
